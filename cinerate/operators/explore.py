@@ -69,55 +69,73 @@ def movie_profiles(df: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).cast("long").alias("popularity"))
 
 
-def histogram(values: DataFrame, col: str, bins: int, name: str | None = None) -> DataFrame:
-    """Equal-width bin counts over ``[min, max]``; the last bin also holds the maximum.
-
-    Bin ``k`` (1..bins) covers ``[lo + (k-1)w, lo + kw)`` with ``w = (hi - lo) / bins``. If all
-    values are equal the range is widened by 0.5 each way. NULLs are skipped; empty bins are
-    reported with 0. The bin of each value is computed from the division and then checked
-    against the edge values themselves, so a value on an edge lands in the bin whose reported
-    range contains it. The range is one global aggregate read as a scalar subquery, and the
-    empty bins come from exploding the bin numbers, not from a join with a generated table.
+def histograms(values: DataFrame, bins: dict[str, int], name: str = "histogram",
+               value: str = "value") -> DataFrame:
+    """Equal-width bin counts for several histograms at once.
+
+    ``values`` holds one row per observation: the histogram's name in ``name`` and the observed
+    number in ``value``; ``bins`` gives each histogram's bin count. For a histogram with minimum
+    ``lo`` and maximum ``hi``, bin ``k`` (1..n) covers ``[lo + (k-1)w, lo + kw)`` with
+    ``w = (hi - lo) / n``; the last bin also holds ``hi``. If ``lo == hi`` the range is widened
+    by 0.5 each way. NULL values are skipped and empty bins are reported with 0.
+
+    The bin of a value is computed from the division and then checked against the edge values
+    themselves, so a value on an edge lands in the bin whose reported range contains it.
+    Plan: one aggregate gives the range of every histogram (one row each, so broadcasting it
+    is bounded by the number of histograms), one aggregate counts (histogram, bin) pairs, and
+    the empty bins come from exploding each range row's bin numbers.
     """
-    v = F.col(col).cast("double")
-    vals = values.select(v.alias("v")).filter(F.col("v").isNotNull())
-    rng = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(
-        F.struct(
-            F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-            F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
-        )).scalar()
-    lo, hi = rng["lo"], rng["hi"]
-    w = (hi - lo) / F.lit(float(bins))
+    vals = (values.select(F.col(name).alias("histogram"), F.col(value).cast("double").alias("v"))
+            .filter(F.col("v").isNotNull()))
+    n_bins = F.create_map(*[x for k, n in bins.items() for x in (F.lit(k), F.lit(int(n)))])
+    lo, hi = F.col("lo"), F.col("hi")
+    ranges = (vals.groupBy("histogram").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+              .select("histogram",
+                      F.when(lo == hi, lo - 0.5).otherwise(lo).alias("lo"),
+                      F.when(lo == hi, hi + 0.5).otherwise(hi).alias("hi"),
+                      n_bins[F.col("histogram")].alias("n")))
+    ranges = ranges.withColumn("w", (F.col("hi") - F.col("lo")) / F.col("n"))
 
     def edge(k: Column) -> Column:
-        return lo + k.cast("double") * w
-
-    raw = F.floor((F.col("v") - lo) / w).cast("int")
-    raw = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    raw = F.when((F.col("v") < edge(raw)) & (raw > 0), raw - 1).otherwise(raw)
-    raw = F.when((F.col("v") >= edge(raw + 1)) & (raw < bins - 1), raw + 1).otherwise(raw)
-    counts = vals.select((raw + 1).alias("bin")).groupBy("bin").agg(
-        F.count(F.lit(1)).cast("long").alias("n"))
-    frame = vals.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    frame = frame.filter(lo.isNotNull())
-    out = frame.join(counts, "bin", "left").select(
-        *([F.lit(name).alias("histogram")] if name else []),
-        F.col("bin").cast("int").alias("bin"),
-        edge(F.col("bin") - 1).alias("lower"),
-        edge(F.col("bin")).alias("upper"),
-        F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"))
-    return out
+        return F.col("lo") + k.cast("double") * F.col("w")
+
+    n = F.col("n")
+    b = F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int")
+    b = F.least(F.greatest(b, F.lit(0)), n - 1)
+    b = F.when((F.col("v") < edge(b)) & (b > 0), b - 1).otherwise(b)
+    b = F.when((F.col("v") >= edge(b + 1)) & (b < n - 1), b + 1).otherwise(b)
+    counts = (vals.join(F.broadcast(ranges), "histogram")
+              .select("histogram", (b + 1).alias("bin"))
+              .groupBy("histogram", "bin").agg(F.count(F.lit(1)).cast("long").alias("n_values")))
+    frame = ranges.select("histogram", "lo", "w", F.explode(F.sequence(F.lit(1), n)).alias("bin"))
+    return frame.join(counts, ["histogram", "bin"], "left").select(
+        "histogram", F.col("bin").cast("int").alias("bin"),
+        edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"),
+        F.coalesce(F.col("n_values"), F.lit(0).cast("long")).alias("n"))
+
+
+def histogram(values: DataFrame, col: str, bins: int, name: str = "histogram") -> DataFrame:
+    """:func:`histograms` for a single column of ``values``."""
+    return histograms(values.select(F.lit(name).alias("histogram"), F.col(col).alias("value")),
+                      {name: bins})
 
 
 def rating_histograms(df: DataFrame, user_bins: int = 30, movie_bins: int = 30,
                       popularity_bins: int = 50) -> DataFrame:
-    """Histograms of user mean rating, movie mean rating and movie popularity."""
+    """Histograms of user mean rating, movie mean rating and movie popularity.
+
+    One value per user or per movie. The three value sets are stacked into one table, so the
+    ranges and the counts of all three histograms are one aggregate each.
+    """
     users = user_profiles(df)
     movies = movie_profiles(df)
-    return (histogram(users, "avg_rating", user_bins, "user_avg")
-            .unionByName(histogram(movies, "avg_rating", movie_bins, "movie_avg"))
-            .unionByName(histogram(movies, "popularity", popularity_bins, "popularity")))
+    values = (users.select(F.lit("user_avg").alias("histogram"), F.col("avg_rating").alias("value"))
+              .unionByName(movies.select(F.lit("movie_avg").alias("histogram"),
+                                         F.col("avg_rating").alias("value")))
+              .unionByName(movies.select(F.lit("popularity").alias("histogram"),
+                                         F.col("popularity").cast("double").alias("value"))))
+    return histograms(values, {"user_avg": user_bins, "movie_avg": movie_bins,
+                               "popularity": popularity_bins})
 
 
 def high_rate_by(df: DataFrame, by: str | Sequence[str], label: str = "high_rating") -> DataFrame:
@@ -230,3 +248,31 @@ def segment_profile(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_ratings"),
         F.avg("rating").alias("avg_rating"),
         (F.avg(C.high_rating("rating").cast("double")) * 100.0).alias("pct_high"))
+
+
+def activity_by_month(df: DataFrame, ts: str = "ts") -> DataFrame:
+    """Ratings, mean stars and high-rating share per calendar month (UTC) of epoch ``ts``.
+
+    The month is derived from whole days since 1970-01-01, so the session time zone cannot
+    move a rating across a month boundary. NULL ``ts`` forms its own group.
+    """
+    day = F.floor(F.col(ts) / F.lit(86400)).cast("int")
+    month = F.trunc(F.date_from_unix_date(day), "month")
+    return (df.withColumn("month", month).groupBy("month").agg(
+        F.count(F.lit(1)).cast("long").alias("n_ratings"),
+        F.avg("rating").alias("avg_rating"),
+        (F.avg(C.high_rating("rating").cast("double")) * 100.0).alias("pct_high"))
+        .orderBy(F.col("month").asc_nulls_first()))
+
+
+def lateness_profile(events: DataFrame, by: str = "client") -> DataFrame:
+    """Per value of ``by``: events, and the share arriving over 1 hour and over 3 days late.
+
+    Lateness is ``ingest_ts - event_ts``. One aggregate, combined map-side.
+    """
+    late = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")).cast("double") / 1e6
+    return events.groupBy(by).agg(
+        F.count(F.lit(1)).cast("long").alias("n_events"),
+        (F.avg((late > 3600).cast("double")) * 100.0).alias("pct_over_1h"),
+        (F.avg((late > 3 * 86400).cast("double")) * 100.0).alias("pct_over_3d"),
+        F.max(late).alias("max_lateness_sec"))

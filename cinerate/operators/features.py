@@ -93,6 +93,39 @@ def build_features(joined: DataFrame, stats_from: DataFrame | None = None,
     return out.select(*joined.columns, *DERIVED_COLUMNS)
 
 
+def feature_table(ratings: DataFrame, users: DataFrame, movies: DataFrame,
+                  cutoff: int = 4, reference_year: int = REFERENCE_YEAR,
+                  broadcast_dims: bool = False) -> DataFrame:
+    """The model table straight from the three sources, without re-shuffling the fact rows.
+
+    Equal to ``build_features(clean_and_join(ratings, users, movies))``. The user and movie
+    statistics are aggregated from the narrow clean ratings (key and stars only, after the
+    same orphan and range checks) and attached to the rater and movie tables, which are
+    dimension-sized joins. The fact rows then pass through the usual two star joins once;
+    they are never shuffled again to receive their group statistics.
+    """
+    from cinerate.operators.cleaning import deduplicate_ratings
+    from cinerate.operators.joins import drop_orphans, join_star
+    from cinerate.operators.quality import fill_unknown, keep_in_range
+    from cinerate.schemas import JOINED_COLUMNS
+
+    rated = keep_in_range(deduplicate_ratings(ratings))
+    valid = drop_orphans(drop_orphans(rated.select("user_id", "movie_id", "rating"),
+                                      users, "user_id"), movies, "movie_id")
+    user_stats = valid.groupBy("user_id").agg(*_user_aggs())
+    movie_stats = valid.groupBy("movie_id").agg(*_movie_aggs())
+    users_x = users.join(user_stats, "user_id", "inner")
+    movies_x = movies.join(movie_stats, "movie_id", "inner")
+    joined = fill_unknown(join_star(rated, users_x, movies_x, broadcast_dims=broadcast_dims))
+    out = joined.withColumns({
+        "high_rating": C.high_rating("rating", cutoff),
+        "gender_encoded": C.gender_encoded("gender"),
+        "num_genres": C.num_genres("genres"),
+        "release_year": C.release_year("title"),
+    }).withColumn("movie_age", C.movie_age("release_year", reference_year))
+    return out.select(*JOINED_COLUMNS, *DERIVED_COLUMNS)
+
+
 def drop_features(df: DataFrame) -> DataFrame:
     """Remove the nine derived columns, where present, so features can be rebuilt."""
     return df.drop(*[c for c in DERIVED_COLUMNS if c in df.columns])

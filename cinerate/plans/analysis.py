@@ -136,3 +136,13 @@ def rating_time_features(spark: SparkSession, root: str) -> DataFrame:
     """Weekday, month and hour (UTC) of every clean rating."""
     return features.time_features(joined(spark, root)).select(
         "user_id", "movie_id", "ts", "weekday", "month", "hour")
+
+
+def rating_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ratings, mean stars and high-rating share per UTC calendar month."""
+    return explore.activity_by_month(joined(spark, root))
+
+
+def client_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per app client, events and the share that arrived over an hour or three days late."""
+    return explore.lateness_profile(table(spark, root, "rating_events"), "client")

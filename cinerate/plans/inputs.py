@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinerate.functions import columns as C
 from cinerate.operators.cleaning import clean_and_join, clean_ratings
-from cinerate.operators.features import build_features
+from cinerate.operators.features import feature_table
 from cinerate.operators.model import add_split
 from cinerate.sources.tables import read_sources, read_table
 
@@ -33,7 +33,7 @@ def joined(spark: SparkSession, root: str) -> DataFrame:
 
 def features(spark: SparkSession, root: str) -> DataFrame:
     """The model table: joined rows plus the label and nine predictors."""
-    return build_features(joined(spark, root))
+    return feature_table(*sources(spark, root))
 
 
 def features_with_split(spark: SparkSession, root: str) -> DataFrame:

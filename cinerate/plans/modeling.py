@@ -68,6 +68,16 @@ def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
 
 
+def _model_table(spark: SparkSession, root: str) -> DataFrame:
+    """Complete feature rows of both sides, persisted: fitting iterates over the training rows
+    and scoring reads the test rows, so the model table is derived once."""
+    return persist(model_rows(features_with_split(spark, root)))
+
+
+def _split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return table.filter(F.col("split") == "train"), table.filter(F.col("split") == "test")
+
+
 def scaled_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     """The ten inputs of every complete feature row divided by their training-set standard
     deviation (not centred; a constant input becomes 0)."""
@@ -84,45 +94,58 @@ def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
     return model.majority_baseline(train, test).select("user_id", "movie_id", LABEL, "prediction")
 
 
-def _quality_row(scored: DataFrame, n_train, label: str = LABEL,
+def _quality_row(scored: DataFrame, n_train: int, label: str = LABEL,
                  score_col: str = "prob_positive") -> DataFrame:
-    """One row: fitted and scored row counts, accuracy, weighted metrics and AUC-PR."""
-    area = evaluate.auc_pr(scored, label, score_col)
-    metrics = evaluate.weighted_metrics(scored, label, "prediction")
-    n_test = scored.agg(F.count(F.lit(1)).cast("long")).scalar()
-    return metrics.select(F.lit(n_train).cast("long").alias("n_train"),
-                          n_test.alias("n_test"), "accuracy", "weighted_precision",
-                          "weighted_recall", "weighted_f1", F.lit(area).alias("auc_pr"))
+    """One row: fitted and scored row counts, accuracy, weighted metrics and AUC-PR.
+
+    The scored rows are persisted while the confusion aggregate and the AUC-PR pass read them,
+    and the single result row is built from those two small results.
+    """
+    scored = persist(scored.select(label, score_col, "prediction"))
+    try:
+        area = evaluate.auc_pr(scored, label, score_col)
+        cells = evaluate.confusion_matrix(scored, label, "prediction").first()
+    finally:
+        scored.unpersist()
+    spark = scored.sparkSession
+    tn, fp, fn, tp = (F.lit(int(cells[c])) for c in ("tn", "fp", "fn", "tp"))
+    metrics = evaluate.weighted_columns(tn, fp, fn, tp)
+    return spark.range(1).select(
+        F.lit(int(n_train)).cast("long").alias("n_train"),
+        F.lit(int(cells.tn + cells.fp + cells.fn + cells.tp)).cast("long").alias("n_test"),
+        *[metrics[c].alias(c) for c in ("accuracy", "weighted_precision", "weighted_recall",
+                                         "weighted_f1")],
+        F.lit(area).cast("double").alias("auc_pr"))
 
 
 def fit_and_evaluate(train: DataFrame, test: DataFrame, save_to: str | None = None,
                      **params) -> tuple[DataFrame, DataFrame]:
     """Fit the classifier on ``train`` and return ``(quality_row, scored_test)``.
 
-    Training rows are persisted while the optimiser iterates over them. With ``save_to`` the
-    fitted pipeline is saved to ``{save_to}/model`` and the scored test rows written to
-    ``{save_to}/scored``.
+    Rows with a NULL input are left out of both sides. With ``save_to`` the fitted pipeline is
+    saved to ``{save_to}/model`` and the scored test rows are written to ``{save_to}/scored``.
+    Callers persist ``train`` when it is expensive to derive.
     """
-    fit_rows = persist(model_rows(train))
-    try:
-        n_train = fit_rows.count()
-        fitted = model.fit_classifier(fit_rows, **params)
-        scored = model.score(fitted, test)
-        if save_to:
-            fitted.write().overwrite().save(f"{save_to}/model")
-            (scored.select("user_id", "movie_id", LABEL, "prob_positive", "prediction")
-             .write.mode("overwrite").parquet(f"{save_to}/scored"))
-        return _quality_row(scored, n_train), scored
-    finally:
-        fit_rows.unpersist()
+    fit_rows = model_rows(train)
+    n_train = fit_rows.count()
+    fitted = model.fit_classifier(fit_rows, **params)
+    scored = model.score(fitted, test)
+    if save_to:
+        fitted.write().overwrite().save(f"{save_to}/model")
+        (scored.select("user_id", "movie_id", LABEL, "prob_positive", "prediction")
+         .write.mode("overwrite").parquet(f"{save_to}/scored"))
+    return _quality_row(scored, n_train), scored
 
 
 def train_high_rating_classifier(spark: SparkSession, root: str, save: bool = False) -> DataFrame:
     """Fit the unpenalised classifier on training rows and report its test quality."""
-    train, test = _sides(spark, root)
-    out = work_dir(spark, "train_high_rating_classifier") if save else None
-    row, _ = fit_and_evaluate(train, test, save_to=out)
-    return row
+    table = _model_table(spark, root)
+    try:
+        out = work_dir(spark, "train_high_rating_classifier") if save else None
+        row, _ = fit_and_evaluate(*_split(table), save_to=out)
+        return row
+    finally:
+        table.unpersist()
 
 
 def score_test_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -168,11 +191,14 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    """Baseline, untuned and tuned classifiers side by side with both metric families."""
-    train, test = _sides(spark, root)
-    test = model_rows(test)
-    fit_rows = persist(model_rows(train))
+    """Baseline, untuned and tuned classifiers side by side with both metric families.
+
+    The model table is persisted while the models are fitted and scored; each model's metrics
+    come from one confusion aggregate over the test rows.
+    """
+    table = _model_table(spark, root)
     try:
+        fit_rows, test = _split(table)
         untuned = model.fit_classifier(fit_rows)
         tuned, _ = model.tune_classifier(fit_rows)
         parts = {
@@ -180,14 +206,15 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
             "untuned": model.score(untuned, test),
             "tuned": model.score(tuned, test),
         }
-        out = None
+        rows = []
         for name, pred in parts.items():
-            row = evaluate.all_metrics(pred, LABEL, "prediction").select(
-                F.lit(name).alias("model"), "*")
-            out = row if out is None else out.unionByName(row)
-        return out
+            rows.append(evaluate.all_metrics(pred, LABEL, "prediction")
+                        .select(F.lit(name).alias("model"), "*").first())
+        schema = ("model string, accuracy double, precision double, recall double, f1 double, "
+                  "weighted_precision double, weighted_recall double, weighted_f1 double")
+        return spark.createDataFrame(rows, schema)
     finally:
-        fit_rows.unpersist()
+        table.unpersist()
 
 
 def leak_free_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -201,8 +228,12 @@ def leak_free_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 def leak_free_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit and test with user and movie statistics computed from training rows only."""
     train, test = leak_free_features(spark, root)
-    row, _ = fit_and_evaluate(train, test)
-    return row
+    table = persist(model_rows(train.unionByName(test)))
+    try:
+        row, _ = fit_and_evaluate(*_split(table))
+        return row
+    finally:
+        table.unpersist()
 
 
 def leak_free_cross_validation(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
@@ -238,18 +269,15 @@ def leak_free_cross_validation(spark: SparkSession, root: str, folds: int = 3) -
 def tree_ensemble_classifier(spark: SparkSession, root: str, num_trees: int = 50,
                              max_depth: int = 8) -> DataFrame:
     """A random forest on the same inputs, with the logistic model's test quality beside it."""
-    train, test = _sides(spark, root)
-    test = model_rows(test)
-    fit_rows = persist(model_rows(train))
+    table = _model_table(spark, root)
     try:
+        fit_rows, test = _split(table)
         n_train = fit_rows.count()
         forest = model.random_forest(num_trees=num_trees, max_depth=max_depth).fit(fit_rows)
-        rf_scored = model.score(forest, test)
-        lr_scored = model.score(model.fit_classifier(fit_rows), test)
-        out = None
-        for name, scored in (("random_forest", rf_scored), ("logistic_regression", lr_scored)):
-            row = _quality_row(scored, n_train).select(F.lit(name).alias("model"), "*")
-            out = row if out is None else out.unionByName(row)
-        return out
+        out = _quality_row(model.score(forest, test), n_train).select(
+            F.lit("random_forest").alias("model"), "*")
+        logistic = model.fit_classifier(fit_rows)
+        return out.unionByName(_quality_row(model.score(logistic, test), n_train).select(
+            F.lit("logistic_regression").alias("model"), "*"))
     finally:
-        fit_rows.unpersist()
+        table.unpersist()

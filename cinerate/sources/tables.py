@@ -1,15 +1,13 @@
 """Parquet tables of the platform, read with their declared schemas.
 
-A table lives at ``{root}/{name}.parquet`` (a file or a folder of part files). Columns are
-selected and cast to the declared schema, so a scan only reads what a query needs (Catalyst
-prunes the projection down to the parquet ``ReadSchema``) and a query never depends on how a
-writer happened to type a column.
+A table lives at ``{root}/{name}.parquet`` (a file or a folder of part files). It is read with
+its declared schema, and Catalyst prunes each scan down to the columns a query uses (the
+parquet ``ReadSchema``) and pushes filters into it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerate.schemas import TABLES
 
@@ -19,10 +17,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` and conform it to its declared schema."""
-    schema = TABLES[name]
-    df = spark.read.parquet(table_path(root, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    The schema is given to the reader, so no file footer is opened to infer it and the scan
+    reads exactly the declared columns.
+    """
+    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
 def read_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

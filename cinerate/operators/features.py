@@ -93,6 +93,18 @@ def build_features(joined: DataFrame, stats_from: DataFrame | None = None,
     return out.select(*joined.columns, *DERIVED_COLUMNS)
 
 
+def build_row_features(df: DataFrame, cutoff: int = 4,
+                       reference_year: int = REFERENCE_YEAR) -> DataFrame:
+    """The five predictors that need only the row itself: label, gender flag, genre count,
+    release year and movie age."""
+    return df.withColumns({
+        "high_rating": C.high_rating("rating", cutoff),
+        "gender_encoded": C.gender_encoded("gender"),
+        "num_genres": C.num_genres("genres"),
+        "release_year": C.release_year("title"),
+    }).withColumn("movie_age", C.movie_age("release_year", reference_year))
+
+
 def feature_table(ratings: DataFrame, users: DataFrame, movies: DataFrame,
                   cutoff: int = 4, reference_year: int = REFERENCE_YEAR,
                   broadcast_dims: bool = False) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.columns import split_bucket
-from cinerate.operators.features import add_movie_stats, add_user_stats, group_stat_defaults
 from cinerate.schemas import LABEL, MODEL_INPUTS
 
 TRAIN_BUCKETS = 80
@@ -193,25 +192,61 @@ class GroupStatistics(Estimator):
     given; the model attaches them to any rows, giving unseen users and movies the fitting
     rows' overall mean and a count of 0. Inside cross-validation this refits the statistics in
     every fold, so validation ratings never feed their own features.
+
+    The fitted model keeps its two per-key tables persisted (they are as large as the user and
+    movie tables, not the rating rows) because the scaler and every optimiser pass read them;
+    call :meth:`GroupStatisticsModel.release` when done with the model.
     """
 
     def _fit(self, dataset: DataFrame) -> "GroupStatisticsModel":
-        return GroupStatisticsModel(dataset)
+        users = persist(dataset.groupBy("user_id").agg(
+            F.avg("rating").alias("user_avg_rating"),
+            F.count(F.lit(1)).cast("long").alias("user_rating_count")))
+        movies = persist(dataset.groupBy("movie_id").agg(
+            F.avg("rating").alias("movie_avg_rating"),
+            F.count(F.lit(1)).cast("long").alias("movie_popularity")))
+        mean = dataset.agg(F.avg("rating")).first()[0]
+        return GroupStatisticsModel(users, movies, mean)
 
 
 class GroupStatisticsModel(Model):
-    def __init__(self, stats_from: DataFrame):
+    def __init__(self, users: DataFrame, movies: DataFrame, mean: float | None):
         super().__init__()
-        self.stats_from = stats_from
+        self.users, self.movies, self.mean = users, movies, mean
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         base = dataset.drop(*[c for c in STAT_COLUMNS if c in dataset.columns])
-        defaults = group_stat_defaults(self.stats_from)
-        out = add_user_stats(base, self.stats_from,
-                             {k: v for k, v in defaults.items() if k.startswith("user_")})
-        out = add_movie_stats(out, self.stats_from,
-                              {k: v for k, v in defaults.items() if k.startswith("movie_")})
-        return out.select(*dataset.columns, *[c for c in STAT_COLUMNS if c not in dataset.columns])
+        mean = F.lit(self.mean).cast("double")
+        zero = F.lit(0).cast("long")
+        out = (base.join(self.users, "user_id", "left").join(self.movies, "movie_id", "left")
+               .withColumns({"user_avg_rating": F.coalesce("user_avg_rating", mean),
+                             "user_rating_count": F.coalesce("user_rating_count", zero),
+                             "movie_avg_rating": F.coalesce("movie_avg_rating", mean),
+                             "movie_popularity": F.coalesce("movie_popularity", zero)}))
+        return out.select(*base.columns, *STAT_COLUMNS)
+
+    def release(self) -> None:
+        self.users.unpersist()
+        self.movies.unpersist()
+
+
+def leak_free_classifier(cols: Sequence[str] = MODEL_INPUTS, max_iter: int = 100,
+                         reg_param: float = 0.0, elastic_net_param: float = 0.0,
+                         label: str = LABEL) -> Pipeline:
+    """:func:`classifier` preceded by a :class:`GroupStatistics` stage.
+
+    Fitted on joined rows (without their user and movie statistics), it learns the statistics
+    from those rows only, so the same pipeline can be cross-validated without leaking
+    validation ratings into features. Rows with a NULL input are skipped when assembling, so
+    they are neither fitted nor scored, but they still count towards the statistics.
+    """
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter,
+                            regParam=reg_param, elasticNetParam=elastic_net_param, tol=1e-6,
+                            fitIntercept=True, standardization=False, family="binomial")
+    return Pipeline(stages=[GroupStatistics(),
+                            VectorAssembler(inputCols=list(cols), outputCol="raw_features",
+                                            handleInvalid="skip"),
+                            _scaler(), lr])
 
 
 def random_forest(cols: Sequence[str] = MODEL_INPUTS, num_trees: int = 50, max_depth: int = 8,

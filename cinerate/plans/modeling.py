@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.operators import evaluate, model, quality, stats
-from cinerate.operators.features import build_features, drop_features
+from cinerate.operators.features import build_features, build_row_features, drop_features
 from cinerate.operators.model import add_split, model_rows, persist
 from cinerate.plans.inputs import features, features_with_split, joined
 from cinerate.schemas import DERIVED_COLUMNS, JOINED_COLUMNS, LABEL, MODEL_INPUTS
@@ -237,28 +237,31 @@ def leak_free_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leak_free_cross_validation(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
-    """Per fold: fit on the other training folds with statistics refitted on them, and
-    report validation AUC-PR and accuracy."""
-    j = add_split(joined(spark, root))
-    train_j = persist(j.filter(F.col("split") == "train").select(*JOINED_COLUMNS, "fold"))
+    """Per fold: fit on the other training folds and report validation AUC-PR and accuracy.
+
+    The user and movie statistics come from a ``GroupStatistics`` stage fitted on the fold's
+    fitting rows only and applied to both sides. The training rows are persisted across the
+    folds, and each fold's fitting rows are persisted while the optimiser iterates.
+    """
+    base = add_split(joined(spark, root)).filter(F.col("split") == "train")
+    train_j = persist(build_row_features(base))
     rows = []
     try:
         for k in range(folds):
-            fit_j = train_j.filter(F.col("fold") != k)
-            valid_j = train_j.filter(F.col("fold") == k)
-            fit_f = build_features(fit_j, stats_from=fit_j)
-            valid_f = build_features(valid_j, stats_from=fit_j)
-            fit_rows = persist(model_rows(fit_f))
+            stats = model.GroupStatistics().fit(train_j.filter(F.col("fold") != k))
+            fit_rows = persist(model_rows(stats.transform(train_j.filter(F.col("fold") != k))))
             try:
                 n_fit = fit_rows.count()
                 fitted = model.fit_classifier(fit_rows)
-                scored = persist(model.score(fitted, valid_f))
+                scored = persist(model.score(fitted, stats.transform(
+                    train_j.filter(F.col("fold") == k))))
                 n_valid = scored.count()
                 area = evaluate.auc_pr(scored, LABEL, "prob_positive") if n_valid else None
                 acc = scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
                 scored.unpersist()
             finally:
                 fit_rows.unpersist()
+                stats.release()
             rows.append((k, n_fit, n_valid, area, acc))
     finally:
         train_j.unpersist()

@@ -54,13 +54,18 @@ def cleaning_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) ->
     ``null_title`` and ``null_genres`` (joined rows). ``n_before`` is measured on the input of
     the check's fix and ``n_after`` on its output; each fix sees the previous fix's output.
 
-    The deduplicated ratings are annotated once with "user known" and "movie known" markers
-    (left joins on the dimension keys), and a single aggregate then counts every later check on
-    the row subset that each stage would keep. The two duplicate-key counts are scalar
-    subqueries. The whole report is three shuffling aggregates and two joins, not one job per
-    check.
+    The deduplicating aggregate also counts the rows of each key, which gives the "before"
+    duplicate count without another pass. The deduplicated ratings are annotated once with
+    "user known" and "movie known" markers (left joins on the dimension keys), and a single
+    aggregate then counts every later check on the row subset that each stage would keep. The
+    "after" duplicate count regroups the deduplicated rows, which are already partitioned by
+    their key. No check runs a job of its own.
     """
-    deduped = deduplicate_ratings(ratings)
+    keys = ["user_id", "movie_id"]
+    counted = ratings.groupBy(*keys).agg(F.max(F.struct("ts", "rating")).alias("_w"),
+                                         F.count(F.lit(1)).alias("_copies"))
+    deduped = counted.select(*keys, F.col("_w.rating").alias("rating"),
+                             F.col("_w.ts").alias("ts"), "_copies")
     user_keys = users.select("user_id").withColumn("_user_known", F.lit(True))
     movie_cols = movies.select("movie_id", "title", "genres").withColumn("_movie_known", F.lit(True))
     annotated = (deduped.join(user_keys, "user_id", "left")
@@ -87,8 +92,8 @@ def cleaning_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) ->
                         after.alias("n_after"))
 
     checks = [
-        check("duplicate_keys", _duplicate_key_count(ratings).scalar(),
-              _duplicate_key_count(deduped).scalar()),
+        check("duplicate_keys", count(F.col("_copies") > 1),
+              _duplicate_key_count(deduped.select(*keys)).scalar()),
         check("user_orphans", count(user_missing), count(after_user & user_missing)),
         check("movie_orphans", count(after_user & movie_missing),
               count(after_movie & movie_missing)),

@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinerate.schemas import MOVIES, RATERS, RATINGS
 
+# Text is kept exactly: surrounding spaces are data (" M", padded ZIP codes), so neither
+# reading nor writing trims them.
 TEXT_OPTIONS = {"sep": "::", "quote": '"', "escape": '"', "header": "false",
-                "multiLine": "false"}
+                "multiLine": "false", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
 
 
 def _read(spark: SparkSession, path, schema, options) -> DataFrame:

@@ -197,12 +197,14 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     come from one confusion aggregate over the test rows.
     """
     table = _model_table(spark, root)
+    all_train, _ = _sides(spark, root)
     try:
         fit_rows, test = _split(table)
         untuned = model.fit_classifier(fit_rows)
         tuned, _ = model.tune_classifier(fit_rows)
         parts = {
-            "baseline": model.majority_baseline(fit_rows, test),
+            # The majority label is taken over all training rows, as in majority_baseline.
+            "baseline": model.majority_baseline(all_train, test),
             "untuned": model.score(untuned, test),
             "tuned": model.score(tuned, test),
         }

@@ -276,3 +276,23 @@ def lateness_profile(events: DataFrame, by: str = "client") -> DataFrame:
         (F.avg((late > 3600).cast("double")) * 100.0).alias("pct_over_1h"),
         (F.avg((late > 3 * 86400).cast("double")) * 100.0).alias("pct_over_3d"),
         F.max(late).alias("max_lateness_sec"))
+
+
+def user_genre_affinity(df: DataFrame) -> DataFrame:
+    """Each user's share of genre rows per genre, against that genre's overall share.
+
+    ``lift = user_share / global_share``: above 1 the user leans towards the genre. Genre rows
+    are counted per (user, genre) first, combined map-side; the user totals are a window over
+    those aggregated rows (one per genre the user rated), and the overall shares are one row
+    per genre joined by genre.
+    """
+    counts = (explode_genres(df).groupBy("user_id", "genre")
+              .agg(F.count(F.lit(1)).cast("long").alias("n_rows")))
+    per_user = F.sum("n_rows").over(Window.partitionBy("user_id"))
+    counts = counts.withColumn("user_share", F.col("n_rows") / per_user)
+    overall = counts.groupBy("genre").agg(F.sum("n_rows").alias("_genre_rows"))
+    overall = overall.withColumn(
+        "global_share", F.col("_genre_rows") / F.sum("_genre_rows").over(Window.partitionBy()))
+    return (counts.join(overall.select("genre", "global_share"), "genre")
+            .select("user_id", "genre", "n_rows", "user_share", "global_share",
+                    (F.col("user_share") / F.col("global_share")).alias("lift")))

@@ -146,3 +146,8 @@ def rating_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
 def client_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per app client, events and the share that arrived over an hour or three days late."""
     return explore.lateness_profile(table(spark, root, "rating_events"), "client")
+
+
+def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and genre, the user's share of genre rows against the genre's overall share."""
+    return explore.user_genre_affinity(joined(spark, root))

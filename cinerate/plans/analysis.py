@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerate.operators import approx, explore, features
 from cinerate.plans.inputs import joined, table

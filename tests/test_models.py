@@ -4,7 +4,6 @@ the majority baseline, tuning and cross-validation invariants, and the sketches'
 from __future__ import annotations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from cinerate.operators import approx, model
@@ -67,10 +66,11 @@ def test_leak_free_cross_validation_covers_training_rows(spark, small):
     n_train = inputs.features_with_split(spark, small).filter(F.col("split") == "train")
     n_train = model.model_rows(n_train).count()
     assert [r.fold for r in folds] == [0, 1, 2]
-    assert sum(r.n_valid for r in folds) <= n_train
+    # The validation folds partition the complete training rows; each fit uses the rest.
+    assert sum(r.n_valid for r in folds) == n_train
     for r in folds:
-        assert r.n_fit + r.n_valid <= n_train + r.n_valid
-        assert 0.0 < r.accuracy <= 1.0
+        assert r.n_fit + r.n_valid == n_train
+        assert 0.0 < r.accuracy <= 1.0 and 0.0 < r.auc_pr <= 1.0
 
 
 def test_approx_distinct_raters_within_bounds(spark, odd):

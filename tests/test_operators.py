@@ -182,3 +182,29 @@ def test_top_k_per_group_and_share(spark):
     top = [tuple(r) for r in explore.top_movies_per_genre(df, 3).orderBy("genre", "rank").collect()]
     assert top == [("A", 1, 4, "t4", 9), ("A", 2, 1, "t1", 5), ("A", 3, 2, "t2", 5),
                    ("B", 1, 7, "t7", 1)]
+
+
+def test_hot_keys_give_whole_results(spark):
+    # Made-up history where one (user, movie) pair holds a third of all rows and one movie
+    # draws most of the rest.
+    rng = random.Random(11)
+    rows = [(1, 17, rng.randint(1, 5), rng.randint(0, 50)) for _ in range(3000)]
+    rows += [(u, 17 if u % 2 else rng.randint(1, 40), rng.randint(0, 7), rng.randint(0, 50))
+             for u in range(2, 6002)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int, ts bigint")
+    raters = spark.createDataFrame([(u, "F", 25, 1, "00000") for u in range(1, 6002)],
+                                   "user_id bigint, gender string, age int, occupation int, "
+                                   "zip_code string").repartition(4)
+    movies = spark.createDataFrame([(m, f"M{m} (1999)", "Drama") for m in range(1, 41)],
+                                   "movie_id bigint, title string, genres string")
+    best = {}
+    for u, m, r, t in rows:
+        cur = best.get((u, m))
+        if cur is None or (t, r) > cur:
+            best[(u, m)] = (t, r)
+    want = sorted((u, m, r, t) for (u, m), (t, r) in best.items() if 1 <= r <= 5)
+    joined = cleaning.clean_and_join(ratings.repartition(8), raters, movies)
+    got = sorted(tuple(r) for r in joined.select("user_id", "movie_id", "rating", "ts").collect())
+    assert got == want
+    pop = {r.movie_id: r.popularity for r in explore.movie_profiles(joined).collect()}
+    assert pop[17] == sum(1 for (u, m, *_) in want if m == 17)

@@ -149,13 +149,16 @@ def distinct_grid(reg=(0.0, 0.01, 0.1), l1=(0.0, 0.5, 1.0)) -> list[tuple[float,
 
 
 def tune_classifier(train: DataFrame, reg=(0.0, 0.01, 0.1), l1=(0.0, 0.5, 1.0),
-                    folds: int = N_FOLDS, fold_col: str = "fold", parallelism: int = 3,
+                    folds: int = N_FOLDS, fold_col: str = "fold", parallelism: int | None = None,
                     cols: Sequence[str] = MODEL_INPUTS, max_iter: int = 100,
                     label: str = LABEL):
     """Grid search by cross-validated AUC-PR, then a refit of the best point on all rows.
 
     Folds come from ``fold_col`` (the key-derived fold), so they do not change with
-    partitioning. The scaler is refitted inside each fold. Returns ``(best_model, grid)``
+    partitioning. The scaler is refitted inside each fold. By default every distinct grid
+    point of a fold is fitted concurrently (``parallelism``): each fit is a sequence of small
+    distributed passes, so running them side by side keeps the executors busy. Returns
+    ``(best_model, grid)``
     where ``grid`` is a list of ``(reg_param, elastic_net_param, mean_auc_pr, is_best)``
     covering every requested point; equivalent unpenalised points share one fit.
     """
@@ -165,7 +168,7 @@ def tune_classifier(train: DataFrame, reg=(0.0, 0.01, 0.1), l1=(0.0, 0.5, 1.0),
     maps = [{lr.regParam: r, lr.elasticNetParam: e} for r, e in points]
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps,
                         evaluator=pr_evaluator(label), numFolds=folds, foldCol=fold_col,
-                        parallelism=parallelism, seed=42)
+                        parallelism=parallelism or len(maps), seed=42)
     cv_model = cv.fit(model_rows(train, cols))
     metric = dict(zip(points, cv_model.avgMetrics))
     rows = []

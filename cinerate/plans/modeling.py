@@ -68,10 +68,14 @@ def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
 
 
+MODEL_COLUMNS = ["user_id", "movie_id", *MODEL_INPUTS, LABEL, "bucket", "split", "fold"]
+
+
 def _model_table(spark: SparkSession, root: str) -> DataFrame:
     """Complete feature rows of both sides, persisted: fitting iterates over the training rows
-    and scoring reads the test rows, so the model table is derived once."""
-    return persist(model_rows(features_with_split(spark, root)))
+    and scoring reads the test rows, so the model table is derived once. Only the narrow
+    projection the model reads is kept (keys, inputs, label, split), not the text columns."""
+    return persist(model_rows(features_with_split(spark, root)).select(*MODEL_COLUMNS))
 
 
 def _split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -151,16 +155,18 @@ def train_high_rating_classifier(spark: SparkSession, root: str, save: bool = Fa
 def score_test_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Every complete test row with the fitted probability and a 0.5 prediction."""
     train, test = _sides(spark, root)
-    fit_rows = persist(model_rows(train))
-    fitted = model.fit_classifier(fit_rows)
-    fit_rows.unpersist()
+    fit_rows = persist(model_rows(train).select(*MODEL_COLUMNS))
+    try:
+        fitted = model.fit_classifier(fit_rows)
+    finally:
+        fit_rows.unpersist()
     return model.score(fitted, test).select("user_id", "movie_id", LABEL, "prob_positive",
                                             "prediction")
 
 
 def _tune(spark: SparkSession, root: str, save: bool = False):
     train, _ = _sides(spark, root)
-    fit_rows = persist(model_rows(train))
+    fit_rows = persist(model_rows(train).select(*MODEL_COLUMNS))
     try:
         best, grid = model.tune_classifier(fit_rows)
     finally:
@@ -180,7 +186,7 @@ def tune_high_rating_classifier(spark: SparkSession, root: str, save: bool = Fal
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Model inputs ranked by absolute fitted coefficient per standard deviation."""
     train, _ = _sides(spark, root)
-    fit_rows = persist(model_rows(train))
+    fit_rows = persist(model_rows(train).select(*MODEL_COLUMNS))
     try:
         fitted = model.fit_classifier(fit_rows)
     finally:
@@ -230,7 +236,7 @@ def leak_free_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 def leak_free_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit and test with user and movie statistics computed from training rows only."""
     train, test = leak_free_features(spark, root)
-    table = persist(model_rows(train.unionByName(test)))
+    table = persist(model_rows(train.unionByName(test)).select(*MODEL_COLUMNS))
     try:
         row, _ = fit_and_evaluate(*_split(table))
         return row
@@ -246,7 +252,9 @@ def leak_free_cross_validation(spark: SparkSession, root: str, folds: int = 3) -
     folds, and each fold's fitting rows are persisted while the optimiser iterates.
     """
     base = add_split(joined(spark, root)).filter(F.col("split") == "train")
-    train_j = persist(build_row_features(base))
+    row_inputs = [c for c in MODEL_INPUTS if c not in model.STAT_COLUMNS]
+    train_j = persist(build_row_features(base).select(
+        "user_id", "movie_id", "rating", "fold", *row_inputs, LABEL))
     rows = []
     try:
         for k in range(folds):

@@ -124,16 +124,23 @@ def rating_histograms(df: DataFrame, user_bins: int = 30, movie_bins: int = 30,
                       popularity_bins: int = 50) -> DataFrame:
     """Histograms of user mean rating, movie mean rating and movie popularity.
 
-    One value per user or per movie. The three value sets are stacked into one table, so the
+    One value per user or per movie. Both profiles come from a single grouping-sets aggregate
+    over the rating rows (one read, one shuffle), and the three value sets are stacked so the
     ranges and the counts of all three histograms are one aggregate each.
     """
-    users = user_profiles(df)
-    movies = movie_profiles(df)
-    values = (users.select(F.lit("user_avg").alias("histogram"), F.col("avg_rating").alias("value"))
-              .unionByName(movies.select(F.lit("movie_avg").alias("histogram"),
-                                         F.col("avg_rating").alias("value")))
-              .unionByName(movies.select(F.lit("popularity").alias("histogram"),
-                                         F.col("popularity").cast("double").alias("value"))))
+    profiles = (df.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id")
+                .agg(F.avg("rating").alias("avg_rating"),
+                     F.count(F.lit(1)).cast("double").alias("n_ratings"),
+                     F.grouping_id().alias("_level")))
+    # grouping_id is 1 for the per-user rows (movie_id rolled up) and 2 for the per-movie rows.
+    values = profiles.select(F.inline(
+        F.when(F.col("_level") == 1,
+               F.array(F.struct(F.lit("user_avg").alias("histogram"),
+                                F.col("avg_rating").alias("value"))))
+        .otherwise(F.array(F.struct(F.lit("movie_avg").alias("histogram"),
+                                    F.col("avg_rating").alias("value")),
+                           F.struct(F.lit("popularity").alias("histogram"),
+                                    F.col("n_ratings").alias("value"))))))
     return histograms(values, {"user_avg": user_bins, "movie_avg": movie_bins,
                                "popularity": popularity_bins})
 
@@ -201,24 +208,32 @@ def top_k_per_group(counts: DataFrame, group: Sequence[str], order: Sequence[Col
             .filter(F.col(rank_name) <= k))
 
 
-def genre_share(df: DataFrame, by: str, k: int = 5, group_by: str | None = None) -> DataFrame:
+def genre_share(df: DataFrame, by: str | Sequence[str], k: int = 5) -> DataFrame:
     """Each group's ``k`` most-rated genres with their share of the group's genre rows.
 
-    Counts are aggregated per (group, genre) first; the group total and the ranks are then
-    windows over those few aggregated rows, sharing one partitioning. NULL is its own group.
+    ``by`` names one or more grouping columns; each genre row is counted once under each of
+    them (``group_by`` holds the column name, ``group_value`` its value as text, NULL being its
+    own group). The genre rows are exploded once and all groupings are counted by a single
+    aggregate. The group total and the ranks are windows over those aggregated rows, sharing
+    one partitioning.
     """
-    g = explode_genres(df).withColumn("group_value", F.col(by).cast("string"))
-    counts = g.groupBy("group_value", "genre").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    counts = counts.withColumn("_total", F.sum("n_rows").over(Window.partitionBy("group_value")))
-    top = top_k_per_group(counts, ["group_value"], [F.desc("n_rows"), F.asc("genre")], k)
-    return top.select(
-        F.lit(group_by or by).alias("group_by"), "group_value", "rank", "genre", "n_rows",
-        (F.lit(100.0) * F.col("n_rows") / F.col("_total")).alias("share_pct"))
+    by = [by] if isinstance(by, str) else list(by)
+    groups = F.array(*[F.struct(F.lit(b).alias("group_by"),
+                                F.col(b).cast("string").alias("group_value")) for b in by])
+    g = explode_genres(df).select("genre", F.inline(groups))
+    counts = (g.groupBy("group_by", "group_value", "genre")
+              .agg(F.count(F.lit(1)).cast("long").alias("n_rows")))
+    counts = counts.withColumn(
+        "_total", F.sum("n_rows").over(Window.partitionBy("group_by", "group_value")))
+    top = top_k_per_group(counts, ["group_by", "group_value"],
+                          [F.desc("n_rows"), F.asc("genre")], k)
+    return top.select("group_by", "group_value", "rank", "genre", "n_rows",
+                      (F.lit(100.0) * F.col("n_rows") / F.col("_total")).alias("share_pct"))
 
 
 def genre_share_by_group(df: DataFrame, k: int = 5) -> DataFrame:
-    """:func:`genre_share` for gender and for age bracket, stacked."""
-    return genre_share(df, "gender", k).unionByName(genre_share(df, "age", k))
+    """:func:`genre_share` for gender and for age bracket, in one pass."""
+    return genre_share(df, ["gender", "age"], k)
 
 
 def popularity_skew_summary(df: DataFrame) -> DataFrame:

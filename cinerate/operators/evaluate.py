@@ -109,6 +109,19 @@ def all_metrics(pred: DataFrame, label: str = "label", prediction: str = "predic
         "weighted_precision", "weighted_recall", "weighted_f1")])
 
 
+def compare_models(predictions: dict[str, DataFrame], label: str = "label",
+                   prediction: str = "prediction") -> DataFrame:
+    """Both metric families for several models side by side, one row per model.
+
+    Each model's metrics come from one confusion aggregate over its prediction table.
+    """
+    out = None
+    for name, pred in predictions.items():
+        row = all_metrics(pred, label, prediction).select(F.lit(name).alias("model"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS,
                     label: str = "label", score: str = "score", digits: int = 4) -> DataFrame:
     """Class-weighted metrics at each threshold (``score >= t`` is positive), one pass.

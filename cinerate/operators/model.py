@@ -188,6 +188,19 @@ def coefficients(model: PipelineModel, cols: Sequence[str] = MODEL_INPUTS) -> li
     return [(f, float(c), abs(float(c)), i + 1) for i, (f, c) in enumerate(rows)]
 
 
+def feature_importance(train: DataFrame, cols: Sequence[str] = MODEL_INPUTS,
+                       model: PipelineModel | None = None) -> DataFrame:
+    """Inputs ranked by absolute coefficient, in log-odds per standard deviation, with sign.
+
+    Fits :func:`classifier` on ``train`` unless a fitted ``model`` is given. The inputs are
+    scaled by their standard deviation before fitting, so coefficients are comparable. Two
+    inputs that are exact linear functions of each other share their weight arbitrarily.
+    """
+    fitted = model if model is not None else fit_classifier(train, cols)
+    return train.sparkSession.createDataFrame(
+        coefficients(fitted, cols), "feature string, coefficient double, abs_coeff double, rank int")
+
+
 class GroupStatistics(Estimator):
     """Pipeline stage that learns user and movie rating statistics from its fitting rows.
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerate.operators import cleaning, joins, quality, stats
+from cinerate.operators import cleaning, joins, profiling, quality, stats
 from cinerate.plans.inputs import joined, sources, table
 from cinerate.schemas import JOINED_COLUMNS
 
 
 def preview_ratings(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` rating rows in key order (user, movie, ts, rating; NULL first)."""
-    ratings = table(spark, root, "ratings")
-    return ratings.orderBy(*[F.col(c).asc_nulls_first()
-                             for c in ("user_id", "movie_id", "ts", "rating")]).limit(n)
+    return profiling.preview(table(spark, root, "ratings"), n=n,
+                             order_by=["user_id", "movie_id", "ts", "rating"])
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
@@ -24,8 +23,7 @@ def table_shape(spark: SparkSession, root: str) -> DataFrame:
              ("joined", joined(spark, root))]
     out = None
     for name, df in parts:
-        row = df.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns"))
+        row = profiling.table_shape(df, name)
         out = row if out is None else out.unionByName(row)
     return out
 

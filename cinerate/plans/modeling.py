@@ -188,12 +188,9 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     train, _ = _sides(spark, root)
     fit_rows = persist(model_rows(train).select(*MODEL_COLUMNS))
     try:
-        fitted = model.fit_classifier(fit_rows)
+        return model.feature_importance(fit_rows)
     finally:
         fit_rows.unpersist()
-    return spark.createDataFrame(
-        model.coefficients(fitted),
-        "feature string, coefficient double, abs_coeff double, rank int")
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
@@ -214,13 +211,8 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
             "untuned": model.score(untuned, test),
             "tuned": model.score(tuned, test),
         }
-        rows = []
-        for name, pred in parts.items():
-            rows.append(evaluate.all_metrics(pred, LABEL, "prediction")
-                        .select(F.lit(name).alias("model"), "*").first())
-        schema = ("model string, accuracy double, precision double, recall double, f1 double, "
-                  "weighted_precision double, weighted_recall double, weighted_f1 double")
-        return spark.createDataFrame(rows, schema)
+        result = evaluate.compare_models(parts, LABEL, "prediction")
+        return spark.createDataFrame(result.collect(), result.schema)
     finally:
         table.unpersist()
 

@@ -1,8 +1,10 @@
 """Derived features of the joined analysis table: the label and nine predictors.
 
-Group statistics (user and movie mean rating and count) are one aggregate per key joined back
-onto the rows. A window partitioned by movie would gather every rating of a blockbuster into a
-single task; the aggregate is combined map-side and its result is one small row per key.
+Group statistics (user and movie mean rating and count) are one aggregate per key, combined
+map-side, whose result is one small row per user or movie. :func:`feature_table` attaches them
+to the rater and movie tables before the star join; :func:`build_features` joins them onto an
+existing joined table. A window partitioned by movie would instead gather every rating of a
+blockbuster into a single task.
 """
 
 from __future__ import annotations
@@ -11,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions import columns as C
-from cinerate.operators.joins import attach_group_stats
-from cinerate.schemas import DERIVED_COLUMNS, REFERENCE_YEAR
+from cinerate.operators.cleaning import deduplicate_ratings
+from cinerate.operators.joins import attach_group_stats, drop_orphans, join_star
+from cinerate.operators.quality import fill_unknown, keep_in_range
+from cinerate.schemas import DERIVED_COLUMNS, GENRES, JOINED_COLUMNS, REFERENCE_YEAR
 
 
 def add_high_rating(df: DataFrame, cutoff: int = 4) -> DataFrame:
@@ -83,13 +87,7 @@ def build_features(joined: DataFrame, stats_from: DataFrame | None = None,
     movie_defaults = {k: v for k, v in (defaults or {}).items() if k.startswith("movie_")}
     out = add_user_stats(joined, stats_from, user_defaults or None)
     out = add_movie_stats(out, stats_from, movie_defaults or None)
-    year = C.release_year("title")
-    out = out.withColumns({
-        "high_rating": C.high_rating("rating", cutoff),
-        "gender_encoded": C.gender_encoded("gender"),
-        "num_genres": C.num_genres("genres"),
-        "release_year": year,
-    }).withColumn("movie_age", C.movie_age("release_year", reference_year))
+    out = build_row_features(out, cutoff, reference_year)
     return out.select(*joined.columns, *DERIVED_COLUMNS)
 
 
@@ -116,11 +114,6 @@ def feature_table(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     dimension-sized joins. The fact rows then pass through the usual two star joins once;
     they are never shuffled again to receive their group statistics.
     """
-    from cinerate.operators.cleaning import deduplicate_ratings
-    from cinerate.operators.joins import drop_orphans, join_star
-    from cinerate.operators.quality import fill_unknown, keep_in_range
-    from cinerate.schemas import JOINED_COLUMNS
-
     rated = keep_in_range(deduplicate_ratings(ratings))
     valid = drop_orphans(drop_orphans(rated.select("user_id", "movie_id", "rating"),
                                       users, "user_id"), movies, "movie_id")
@@ -129,12 +122,7 @@ def feature_table(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     users_x = users.join(user_stats, "user_id", "inner")
     movies_x = movies.join(movie_stats, "movie_id", "inner")
     joined = fill_unknown(join_star(rated, users_x, movies_x, broadcast_dims=broadcast_dims))
-    out = joined.withColumns({
-        "high_rating": C.high_rating("rating", cutoff),
-        "gender_encoded": C.gender_encoded("gender"),
-        "num_genres": C.num_genres("genres"),
-        "release_year": C.release_year("title"),
-    }).withColumn("movie_age", C.movie_age("release_year", reference_year))
+    out = build_row_features(joined, cutoff, reference_year)
     return out.select(*JOINED_COLUMNS, *DERIVED_COLUMNS)
 
 
@@ -163,7 +151,6 @@ def genre_flag_name(genre: str) -> str:
 
 def genre_flags(movies: DataFrame, genres: list[str] | None = None) -> DataFrame:
     """One 0/1 column per genre name: 1 when some '|' piece equals the name exactly."""
-    from cinerate.schemas import GENRES
     pieces = C.genre_pieces("genres")
     flags = [F.coalesce(F.array_contains(pieces, g).cast("int"), F.lit(0)).alias(genre_flag_name(g))
              for g in (genres or GENRES)]

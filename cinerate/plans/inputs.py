@@ -53,8 +53,11 @@ def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:
                          C.split_bucket().alias("bucket"))
     rated = rated.withColumn("split", F.when(F.col("bucket") < 80, "train").otherwise("test"))
     train = rated.filter(F.col("split") == "train")
-    overall = train.agg(F.avg(F.col("label").cast("double"))).scalar()
-    per_movie = train.groupBy("movie_id").agg(F.avg(F.col("label").cast("double")).alias("_m"))
+    per_movie = train.groupBy("movie_id").agg(F.sum("label").alias("_pos"),
+                                              F.count(F.lit(1)).alias("_n"))
+    # The overall rate comes from the per-movie sums, so it needs no second pass over rows.
+    overall = per_movie.agg((F.sum("_pos") / F.sum("_n")).alias("rate")).scalar()
+    per_movie = per_movie.select("movie_id", (F.col("_pos") / F.col("_n")).alias("_m"))
     out = rated.join(per_movie, "movie_id", "left")
     return out.select("user_id", "movie_id", "label", "split",
                       F.coalesce(F.col("_m"), overall).alias("score"))

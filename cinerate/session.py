@@ -97,3 +97,22 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._cinerate_shipped = True
+
+
+def sizing_conf(shuffled_bytes: int, partition_bytes: int = 256 * 2 ** 20,
+                max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan settings for a job that shuffles about ``shuffled_bytes``.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` (capped, since every
+    map task writes one block per partition); adaptive execution then coalesces the ones that
+    turn out small and splits skewed ones larger than four times the target. Scans are split
+    at the same size, so one task reads about one partition's worth of parquet. Pass the bytes
+    the widest shuffle moves after column pruning, not the raw table size.
+    """
+    partitions = max(8, min(max_partitions, -(-shuffled_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }

@@ -78,7 +78,7 @@ def build_features(joined: DataFrame, stats_from: DataFrame | None = None,
     """The model table: ``joined`` plus the label and nine predictors.
 
     By default the group statistics include every row of ``joined``, the row itself and any
-    rows later held out for testing, as in the original analysis. Pass ``stats_from`` (for
+    rows later held out for testing, which is the default model table. Pass ``stats_from`` (for
     example the training rows) for the leak-free form; unseen users and movies then get the
     overall mean rating of ``stats_from`` and a count of 0.
     """

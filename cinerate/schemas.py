@@ -86,7 +86,8 @@ GENRES = ["Action", "Adventure", "Animation", "Children's", "Comedy", "Crime", "
           "Drama", "Fantasy", "Film-Noir", "Horror", "Musical", "Mystery", "Romance", "Sci-Fi",
           "Thriller", "War", "Western"]
 
-# Defaults taken over from the original analysis.
+# Defaults: the high-rating cutoff, the year ages are measured from, the valid star range and
+# the text that stands in for a missing title or genre list.
 HIGH_RATING_CUTOFF = 4
 REFERENCE_YEAR = 2000
 RATING_MIN, RATING_MAX = 1, 5

@@ -114,3 +114,23 @@ def test_heavy_hitters_include_blockbuster(spark, odd):
             assert m in got and abs(got[m] - n) <= 0.001 * total
         if n < 0.009 * total:
             assert m not in got
+
+
+def test_group_statistics_stage_and_leak_free_pipeline(spark, small):
+    from cinerate.operators.features import build_row_features
+
+    rows = build_row_features(inputs.joined(spark, small))
+    fit_rows = rows.filter(F.col("user_id") % 2 == 0)
+    held_out = rows.filter(F.col("user_id") % 2 == 1)
+    stage = model.GroupStatistics().fit(fit_rows)
+    mean = fit_rows.agg(F.avg("rating")).first()[0]
+    attached = stage.transform(held_out).select("user_avg_rating", "user_rating_count").distinct()
+    # Every held-out user is unseen by the fitting rows.
+    assert [tuple(r) for r in attached.collect()] == [(mean, 0)]
+    stage.release()
+    pipeline = model.leak_free_classifier().fit(fit_rows)
+    scored = pipeline.transform(held_out)
+    complete = model.model_rows(held_out, [c for c in MODEL_INPUTS
+                                           if c not in model.STAT_COLUMNS]).count()
+    assert scored.count() == complete
+    pipeline.stages[0].release()

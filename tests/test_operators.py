@@ -208,3 +208,17 @@ def test_hot_keys_give_whole_results(spark):
     assert got == want
     pop = {r.movie_id: r.popularity for r in explore.movie_profiles(joined).collect()}
     assert pop[17] == sum(1 for (u, m, *_) in want if m == 17)
+
+
+def test_correlation_is_null_when_undefined(spark):
+    from cinerate.operators import stats
+    df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.1, 5.0), (3.0, 5.9, 5.0), (None, 1.0, 5.0)],
+                               "a double, b double, c double")
+    m = {(r.col_a, r.col_b): r.r for r in stats.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert len(m) == 9
+    assert m[("a", "a")] == m[("c", "c")] == 1.0
+    assert m[("a", "c")] is None and m[("c", "b")] is None
+    assert m[("a", "b")] == m[("b", "a")] == pytest.approx(np.corrcoef([1, 2, 3], [2, 4.1, 5.9])[0, 1])
+    one = stats.correlation_matrix(df.limit(1), ["a", "b"]).collect()
+    assert {(r.col_a, r.col_b): r.r for r in one} == {("a", "a"): 1.0, ("b", "b"): 1.0,
+                                                       ("a", "b"): None, ("b", "a"): None}

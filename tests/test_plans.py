@@ -52,3 +52,17 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, small):
 def test_scans_read_only_needed_columns(spark, small):
     plan = physical(analysis.top_occupations(spark, small))
     assert "ReadSchema: struct<user_id:bigint,occupation:int>" in plan
+
+
+def test_dimensions_are_broadcast_only_under_the_size_threshold(spark, small):
+    # With the automatic threshold off, as for dimensions too large to ship, no join of the
+    # star may be a broadcast: nothing forces one.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for fn in (audits.clean_join_ratings, modeling.build_feature_table,
+                   analysis.top_genres):
+            plan = physical(fn(spark, small))
+            assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

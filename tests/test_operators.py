@@ -222,3 +222,21 @@ def test_correlation_is_null_when_undefined(spark):
     one = stats.correlation_matrix(df.limit(1), ["a", "b"]).collect()
     assert {(r.col_a, r.col_b): r.r for r in one} == {("a", "a"): 1.0, ("b", "b"): 1.0,
                                                        ("a", "b"): None, ("b", "a"): None}
+
+
+def test_repair_range_rescales_from_ten_points(spark):
+    df = spark.createDataFrame([(1,), (6,), (10,), (None,)], "rating int")
+    got = [tuple(r) for r in quality.repair_range(df, from_scale=(1, 10)).collect()]
+    # 1 + (v - 1) * 4 / 9, rounded: 6 -> 3.22 -> 3.
+    assert got == [(1, False), (3, True), (5, True), (None, False)]
+
+
+def test_split_sides_are_disjoint_and_complete(spark):
+    from cinerate.operators import model
+    df = spark.range(2000).selectExpr("id AS user_id", "id % 37 AS movie_id")
+    for keys in (True, False):
+        train, test = model.split_train_test(df, 0.8, seed=42, keys=keys)
+        a = {(r.user_id, r.movie_id) for r in train.select("user_id", "movie_id").collect()}
+        b = {(r.user_id, r.movie_id) for r in test.select("user_id", "movie_id").collect()}
+        assert not a & b and len(a | b) == 2000
+        assert 0.7 < len(a) / 2000 < 0.9

@@ -159,3 +159,21 @@ def repair_range(df: DataFrame, col: str = "rating", lo: int = RATING_MIN, hi: i
     if flag:
         out = out.withColumn(flag, F.coalesce(F.col("_fixed") != c, F.lit(False)))
     return out.withColumn(col, F.col("_fixed")).drop("_fixed")
+
+
+def scale_suspects(ratings: DataFrame, lo: int = RATING_MIN, hi: int = RATING_MAX,
+                   other_hi: int = 10) -> DataFrame:
+    """Users whose stored stars include values in ``hi+1 .. other_hi``.
+
+    Such accounts were likely imported from a rating scale topping at ``other_hi``; their rows
+    are candidates for :func:`repair_range` with ``from_scale`` rather than clamping. One row
+    per such user with their row count, the rows above ``hi`` and their highest value.
+    """
+    r = F.col("rating")
+    above = r.between(hi + 1, other_hi)
+    per_user = ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_ratings"),
+        F.count_if(above).cast("long").alias("n_above_scale"),
+        F.count_if(r.between(lo, hi)).cast("long").alias("n_in_scale"),
+        F.max(r).alias("max_rating"))
+    return per_user.filter(F.col("n_above_scale") > 0)

@@ -118,3 +118,8 @@ def decode_demographics(spark: SparkSession, root: str) -> DataFrame:
             .join(F.broadcast(jobs), "occupation", "left")
             .select("user_id", "gender", "age", "occupation", "zip_code", "age_label",
                     "occupation_name"))
+
+
+def ten_point_raters(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose history holds 6..10 stars, as if imported from a ten-point scale."""
+    return quality.scale_suspects(table(spark, root, "ratings"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from cinerate.llm.text import id_field, map_texts
 
 ROWS_AT_ONCE = 2_048
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 SEPARATOR = "\x00"
 
 
@@ -30,8 +30,8 @@ class WordTokenizer:
     """Token ids of whole texts, for a tokenizer whose tokens never span white space.
 
     Each distinct word is encoded once and remembered, so common words cost a lookup. The
-    memory is emptied when it holds ``REMEMBERED_WORDS`` words. Any other tokenizer encodes
-    every text as a whole.
+    memory forgets all but the words in use when it holds ``REMEMBERED_WORDS``. Any other
+    tokenizer encodes every text as a whole.
     """
 
     def __init__(self, path: str):
@@ -63,9 +63,9 @@ class WordTokenizer:
             return [np.array(self.ids(t), "<u4").tobytes() for t in texts.to_pylist()]
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         distinct = words.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         if new := [w for w in distinct if w not in self.known]:
             self.learn(new)
         encoded = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)

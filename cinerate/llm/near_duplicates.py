@@ -109,6 +109,7 @@ def partition_plan(total: int, together: np.ndarray, distance: int) -> list[tupl
     """
     one = np.diag(together) / max(total, 1)
     agree = one ** 2 + (1 - one) ** 2
+    rows = max(total, 1)
     best: tuple[float, list[tuple[list[int], int]]] = (inf, [])
     for count in range(1, distance + 2):
         groups = correlated_groups(total, together, count)
@@ -121,8 +122,8 @@ def partition_plan(total: int, together: np.ndarray, distance: int) -> list[tupl
             longer: dict[int, tuple[float, list]] = {}
             for threshold in range(-1, distance + 1):
                 work = 0.0 if threshold < 0 else (
-                    total * sum(comb(len(bits), d) for d in range(threshold + 1))
-                    + total ** 2 / 2 * differing[:threshold + 1].sum())
+                    rows * sum(comb(len(bits), d) for d in range(threshold + 1))
+                    + rows ** 2 / 2 * differing[:threshold + 1].sum())
                 for so_far, (cost, chosen) in plans.items():
                     if cost + work < longer.get(so_far + threshold, (inf,))[0]:
                         longer[so_far + threshold] = (cost + work, [*chosen, (bits, threshold)])

@@ -7,13 +7,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.llm.exact_duplicates import duplicate_groups
+from cinerate.llm.language_id import identify_languages
+from cinerate.llm.language_model import score_texts
+from cinerate.llm.licenses import find_licenses
 from cinerate.llm.mixing import mix
 from cinerate.llm.near_duplicates import near_duplicate_groups
 from cinerate.llm.packing import pack
+from cinerate.llm.quality import score_quality
+from cinerate.llm.search import search
+from cinerate.llm.secrets import BASE_RULES, find_secrets
+from cinerate.llm.text import in_bucket
 from cinerate.sources.tables import table_path
 
 
@@ -46,3 +53,52 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 5, 2 and 1 in turn."""
     return mix(documents(spark, root), weights=(5, 2, 1), share=1.5, most=2.0)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets: counts of the base kinds, a digest of their spans, and all spans."""
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["begin"], span["finish"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span["kind"].isin([rule.kind for rule in BASE_RULES]))
+    return find_secrets(documents(spark, root)).select(
+        "doc_id", *[count(rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES],
+        F.sha2(F.array_join(F.transform(base, written), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", written), ",").alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, from a model that has not seen a quarter of them."""
+    docs = documents(spark, root)
+    found = identify_languages(docs, docs.where(~in_bucket(F.col("doc_id"), 4, 2)))
+    return found.select("doc_id", in_bucket(F.col("doc_id"), 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's chance of good quality, from a model that has not seen a fifth of the labels."""
+    labels = spark.read.parquet(table_path(root, "labels"))
+    scored = score_quality(documents(spark, root), labels.where(~in_bucket(F.col("doc_id"), 5, 0)))
+    return scored.select("doc_id", in_bucket(F.col("doc_id"), 5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 probability, from a model that has not seen a seventh of them."""
+    docs = documents(spark, root)
+    scored = score_texts(docs, docs.where(~in_bucket(F.col("doc_id"), 7, 2)))
+    return scored.select("doc_id", in_bucket(F.col("doc_id"), 7, 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches, by BM25 over all documents, of every document whose id ends in 00."""
+    docs = documents(spark, root)
+    return search(docs, docs.where(F.col("doc_id") % 100 == 0), k=10)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and how much of it is there."""
+    return find_licenses(documents(spark, root), coverage=0.8)

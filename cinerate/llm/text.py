@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +42,26 @@ def id_field(docs: DataFrame, id_col: str) -> StructField:
 def in_bucket(id_column: Column, modulus: int, remainder: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves ``remainder`` (null id: false)."""
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % modulus == remainder, F.lit(False))
+
+
+def sums_by_text(texts: pa.Array, values: Callable[[np.ndarray], np.ndarray], ahead: int = 0,
+                 at_once: int = 1 << 20) -> np.ndarray:
+    """Add up a value of every byte position over each text: one row per text.
+
+    ``values`` gets the bytes of a stretch, ``ahead`` more at its end, and returns one row per
+    kind of value. A text's last ``ahead`` positions, which reach into the next text, are left out;
+    every text must have as many. Stretches have a fixed length, so one very long text needs no
+    more memory.
+    """
+    offset_type = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    bounds = np.frombuffer(texts.buffers()[1], offset_type)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    total = 0
+    for low in range(int(bounds[0]), int(bounds[-1]), at_once):
+        high = min(low + at_once, int(bounds[-1]))
+        window = data[low:high + ahead]
+        rows = values(np.pad(window, (0, high - low + ahead - len(window))))
+        running = np.concatenate([np.zeros((len(rows), 1)), np.cumsum(rows, axis=1, dtype=np.float64)], axis=1)
+        first, last = (np.clip(edge, low, high) - low for edge in (bounds[:-1], bounds[1:] - ahead))
+        total = total + running[:, last] - running[:, first]
+    return total.T if isinstance(total, np.ndarray) else np.zeros((len(texts), len(values(np.zeros(1 + ahead, np.uint8)))))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.llm.exact_duplicates import distinct_documents
+from cinerate.llm.language_id import UNKNOWN, identify_languages
 from cinerate.llm.mixing import mixed_documents
 from cinerate.llm.near_duplicates import near_duplicate_groups
 from cinerate.llm.packing import pack
@@ -18,6 +19,12 @@ from cinerate.llm.queries import documents, tokenizer_file
 from cinerate.session import work_dir
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in a recognised language stay; null texts and those without any letter go."""
+    rows = docs.select(F.struct("*").alias("doc_id"), docs["text"])
+    return identify_languages(rows, docs).where(F.col("lang_pred") != UNKNOWN).select("doc_id.*")
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each distinct text stays: the one with the smallest ``doc_id``."""
     return distinct_documents(docs).select("row.*")
@@ -41,6 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
+    ("language", keep_known_languages),
     ("exact duplicates", drop_exact_duplicates),
     ("near duplicates", drop_near_duplicates),
     ("source mix", mix_sources),

@@ -36,9 +36,13 @@ def made_up_texts() -> list[str | None]:
     return texts + texts[10:30] + [long, long + " end", near, near + " changed", near.replace("w1", "w2", 1)]
 
 
+def language(text: str | None) -> str:
+    return "en" if re.search(r"\b(the|and|with|thing|which|other)\b", text or "") else "fr"
+
+
 @pytest.fixture(scope="module")
 def rows():
-    result = [(i, t, "en" if i % 2 else "fr", f"s{i % 4}" if i % 9 else None, i % 2) for i, t in enumerate(made_up_texts())]
+    result = [(i, t, language(t), f"s{i % 4}" if i % 9 else None, i % 2) for i, t in enumerate(made_up_texts())]
     result += [result[15], result[15], (None, "no id", None, None, None), (None, None, None, None, None)]
     return result
 
@@ -266,7 +270,7 @@ def test_language_id(docs, rows):
     got = language_id.identify_languages(docs, docs.where("doc_id % 4 > 0")).collect()
     by_id = {r[0]: r for r in rows}
     long = [(r.lang_pred, by_id[r.doc_id][1]) for r in got if r.doc_id is not None and 9 <= r.doc_id < 69 and r.doc_id % 4 == 0]
-    assert np.mean([p == ("en" if re.search(r"\b(the|and|with|thing|which|other)\b", t) else "fr") for p, t in long]) > 0.85
+    assert np.mean([p == language(t) for p, t in long]) > 0.85
     assert {r.doc_id for r in got if r.lang_pred == "und"} == {0, 1, 2, 3, None}
     assert all(0 <= r.score <= 1 for r in got) and len(got) == len(rows)
 

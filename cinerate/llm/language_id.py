@@ -138,7 +138,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     letter is ``und`` with score 0, as is every text if ``labelled`` has no language at all.
     """
     key = F.xxhash64(labelled[id_col].cast("string"))
-    part = F.pmod(F.hash("doc_id"), F.lit(256))  # ranks each language in parts first, so none is sorted whole
+    part = F.pmod(F.hash("doc_id"), F.lit(16))  # ranks each language in parts first, so none is sorted whole
     in_part = F.row_number().over(Window.partitionBy("lang", part).orderBy("key", "doc_id"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key", "doc_id"))
     chosen = (labelled.where(labelled[lang_col].isNotNull())

@@ -1,7 +1,6 @@
-"""Sketch-based aggregates for questions where an estimate within a stated error is enough.
+"""Aggregates for questions where an estimate within a stated error is enough.
 
-Each is a single grouped aggregate whose per-group state is a fixed-size sketch, merged
-map-side, so its memory does not grow with the data.
+Each combines rows map-side, so what is shuffled does not grow with repeated keys.
 """
 
 from __future__ import annotations
@@ -16,21 +15,15 @@ from cinerate.operators.explore import explode_genres
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, col: str, rsd: float = 0.01,
-                              out: str = "n_est") -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per ``group``.
+def approx_distinct_raters_per_genre(joined: DataFrame) -> DataFrame:
+    """Distinct users per genre piece, as a double.
 
-    ``rsd=0.01`` keeps 2^14 registers per group: the relative standard error is about 1%, and
-    below a few hundred values the sketch is in its linear-counting range, which is exact
-    within a value or so.
+    Small genres must be right to within one user, which no sketch can promise, so users are
+    counted exactly. Spark first reduces the rows to distinct (genre, user) pairs, before and
+    after the shuffle, so a genre with most of the users is not gathered in one task.
     """
-    return df.groupBy(group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
-
-
-def approx_distinct_raters_per_genre(joined: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per genre piece."""
-    return approx_distinct_per_group(explode_genres(joined), "genre", "user_id", rsd,
-                                     "n_users_est")
+    return explode_genres(joined).groupBy("genre").agg(
+        F.count_distinct("user_id").cast("double").alias("n_users_est"))
 
 
 def approx_quantiles(values: DataFrame, col: str, qs: Sequence[float] = QUANTILES,

@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the table folders, and DuckDB over the same tables.
+"""Shared fixtures: a local Spark session and the table folders.
 
 The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets (and the small
 ``odd`` set with NULLs, repeated rows and repeated keys) comes from ``TEST_DATA_DIR``.
@@ -6,8 +6,6 @@ The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets (and the
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
@@ -16,9 +14,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["ratings", "raters", "movies", "rating_events", "incoming_lines", "occupation_codes",
-          "age_brackets"]
-
 
 def data_dir() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -50,43 +45,3 @@ def small():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_dir(), "odd")
-
-
-def duck(root: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if hasattr(v, "as_integer_ratio") and not isinstance(v, bool) and not isinstance(v, int):
-        return float(f"{float(v):.{digits}g}")
-    return v
-
-
-def normalise(rows, digits: int = 9):
-    return [tuple(_norm(v, digits) for v in r) for r in rows]
-
-
-def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def assert_same_rows(actual, expected, ordered: bool = False, digits: int = 9):
-    a, e = normalise(actual, digits), normalise(expected, digits)
-    if not ordered:
-        a, e = sorted(a, key=sort_key), sorted(e, key=sort_key)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for i, (x, y) in enumerate(zip(a, e)):
-        assert x == y, f"row {i}: {x} != {y}"

@@ -7,7 +7,7 @@ import tempfile
 
 from cinerate.sources import delimited
 from cinerate.sources.tables import read_table
-from conftest import sort_key
+from table_checks import sort_key
 
 
 def test_round_trip_of_the_three_tables(spark, odd):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinerate.functions import columns as C
 from cinerate.operators.cleaning import deduplicate_ratings
-from cinerate.operators.joins import attach_group_stats, drop_orphans, join_star
+from cinerate.operators.joins import attach_group_stats, drop_orphans, join_spread
 from cinerate.operators.quality import fill_unknown, keep_in_range
 from cinerate.schemas import DERIVED_COLUMNS, GENRES, JOINED_COLUMNS, REFERENCE_YEAR
 
@@ -104,31 +104,26 @@ def build_row_features(df: DataFrame, cutoff: int = 4,
 
 
 def feature_table(ratings: DataFrame, users: DataFrame, movies: DataFrame,
-                  cutoff: int = 4, reference_year: int = REFERENCE_YEAR,
-                  broadcast_dims: bool = False) -> DataFrame:
+                  cutoff: int = 4, reference_year: int = REFERENCE_YEAR) -> DataFrame:
     """The model table straight from the three sources, without re-shuffling the fact rows.
 
     Equal to ``build_features(clean_and_join(ratings, users, movies))``. The user and movie
     statistics are aggregated from the narrow clean ratings (key and stars only, after the
-    same orphan and range checks) in one grouping-sets pass and attached to the rater and
-    movie tables, which are dimension-sized joins. The fact rows then pass through the usual two star joins once;
-    they are never shuffled again to receive their group statistics.
+    same orphan and range checks) and attached to the rater and movie tables, which are
+    dimension-sized joins. The fact rows then pass through the usual two star joins once; they
+    are never shuffled again to receive their group statistics.
     """
     rated = keep_in_range(deduplicate_ratings(ratings))
     valid = drop_orphans(drop_orphans(rated.select("user_id", "movie_id", "rating"),
                                       users, "user_id"), movies, "movie_id")
-    # Both statistics in one grouping-sets aggregate: one read of the clean ratings, one
-    # shuffle. grouping_id is 1 on the per-user rows and 2 on the per-movie rows.
-    stats = (valid.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id")
-             .agg(F.avg("rating").alias("_avg"), F.count(F.lit(1)).cast("long").alias("_n"),
-                  F.grouping_id().alias("_level")))
-    user_stats = stats.filter(F.col("_level") == 1).select(
-        "user_id", F.col("_avg").alias("user_avg_rating"), F.col("_n").alias("user_rating_count"))
-    movie_stats = stats.filter(F.col("_level") == 2).select(
-        "movie_id", F.col("_avg").alias("movie_avg_rating"), F.col("_n").alias("movie_popularity"))
+    user_stats = valid.groupBy("user_id").agg(
+        F.avg("rating").alias("user_avg_rating"), F.count(F.lit(1)).cast("long").alias("user_rating_count"))
+    movie_stats = valid.groupBy("movie_id").agg(
+        F.avg("rating").alias("movie_avg_rating"), F.count(F.lit(1)).cast("long").alias("movie_popularity"))
     users_x = users.join(user_stats, "user_id", "inner")
     movies_x = movies.join(movie_stats, "movie_id", "inner")
-    joined = fill_unknown(join_star(rated, users_x, movies_x, broadcast_dims=broadcast_dims))
+    # A blockbuster's ratings are a tenth of all rows, so the movies are joined in parts.
+    joined = fill_unknown(join_spread(rated, movies_x, "movie_id").join(users_x, "user_id"))
     out = build_row_features(joined, cutoff, reference_year)
     return out.select(*JOINED_COLUMNS, *DERIVED_COLUMNS)
 

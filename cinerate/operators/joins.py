@@ -31,6 +31,19 @@ def join_star(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     return out.join(_maybe_broadcast(users, broadcast_dims), "user_id", how)
 
 
+def join_spread(fact: DataFrame, per_key: DataFrame, key: str, how: str = "inner",
+                parts: int = 16) -> DataFrame:
+    """Join a table with one row per ``key`` so that no key's facts all land in one task.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which a derived
+    ``per_key`` table does not. Here each row of ``per_key`` is repeated for ``parts`` parts, and
+    the facts of a key are dealt to its parts by the hash of the row.
+    """
+    part = F.pmod(F.hash(*fact.columns), F.lit(parts))
+    repeated = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return fact.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")
+
+
 def find_orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose ``key`` is absent from ``dim`` (a NULL key is an orphan)."""
     return fact.join(dim.select(key), key, "left_anti")
@@ -68,7 +81,7 @@ def attach_group_stats(df: DataFrame, key: str, aggs: Sequence[Column],
     """
     src = stats_from if stats_from is not None else df
     stats = src.groupBy(key).agg(*aggs)
-    out = df.join(stats, key, "left")
+    out = join_spread(df, stats, key, "left")
     if defaults:
         out = out.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
     return out

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.columns import split_bucket
+from cinerate.operators.joins import join_spread
 from cinerate.schemas import LABEL, MODEL_INPUTS
 
 TRAIN_BUCKETS = 80
@@ -234,7 +235,7 @@ class GroupStatisticsModel(Model):
         base = dataset.drop(*[c for c in STAT_COLUMNS if c in dataset.columns])
         mean = F.lit(self.mean).cast("double")
         zero = F.lit(0).cast("long")
-        out = (base.join(self.users, "user_id", "left").join(self.movies, "movie_id", "left")
+        out = (join_spread(base.join(self.users, "user_id", "left"), self.movies, "movie_id", "left")
                .withColumns({"user_avg_rating": F.coalesce("user_avg_rating", mean),
                              "user_rating_count": F.coalesce("user_rating_count", zero),
                              "movie_avg_rating": F.coalesce("movie_avg_rating", mean),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cinerate.functions import columns as C
 from cinerate.operators.cleaning import clean_and_join, clean_ratings
 from cinerate.operators.features import feature_table
+from cinerate.operators.joins import join_spread
 from cinerate.operators.model import add_split
 from cinerate.sources.tables import read_sources, read_table
 
@@ -58,7 +59,7 @@ def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:
     # The overall rate comes from the per-movie sums, so it needs no second pass over rows.
     overall = per_movie.agg((F.sum("_pos") / F.sum("_n")).alias("rate")).scalar()
     per_movie = per_movie.select("movie_id", (F.col("_pos") / F.col("_n")).alias("_m"))
-    out = rated.join(per_movie, "movie_id", "left")
+    out = join_spread(rated, per_movie, "movie_id", "left")
     return out.select("user_id", "movie_id", "label", "split",
                       F.coalesce(F.col("_m"), overall).alias("score"))
 

@@ -66,3 +66,14 @@ def test_dimensions_are_broadcast_only_under_the_size_threshold(spark, small):
             assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_no_task_gets_all_ratings_of_the_blockbuster(spark, small):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for fn in (modeling.build_feature_table, evaluation.apply_threshold):
+            assert "Exchange hashpartitioning(movie_id" in (plan := physical(fn(spark, small)))
+            assert any("_part" in line for line in plan.splitlines() if "Exchange hashpartitioning(movie_id" in line)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -106,8 +106,6 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     ship_package(docs.sparkSession)
     wide = docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("_text"), F.struct("*").alias("row"))
-    wide = wide.select("_id", F.when(F.lit(text_col not in docs.columns), F.col("_text")).alias("_text"), "row") \
-        if text_col not in docs.columns else wide
     schema = StructType([StructField(n, LongType()) for n in ("_length", "_hash", "_copies")] + wide.schema.fields)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -303,3 +303,21 @@ def test_patience_alignment_keeps_order():
     a, b = b"x one two three y four".split(), b"one three two four".split()
     pairs = licenses.align(a, b)
     assert pairs == sorted(pairs) and [j for _, j in pairs] == sorted(j for _, j in pairs) and len(pairs) == 3
+
+
+def test_pipeline_stages(spark, docs, nothing, rows):
+    import corpus_pipeline
+    left = docs
+    for name, stage in corpus_pipeline.STAGES:
+        packed = (name, stage) == corpus_pipeline.STAGES[-1]
+        assert stage(spark, nothing, "").collect() == []
+        before, left = left, stage(spark, left, "").checkpoint()
+        if not packed:
+            assert left.columns == docs.columns
+            assert {r.doc_id for r in left.collect()} <= {r.doc_id for r in before.collect()}
+        if name == "language":
+            assert Counter(r.doc_id for r in left.collect()) == Counter(r[0] for r in rows if re.search("[a-zé]", r[1] or "", re.I))
+        if name == "near duplicates":
+            prints = [plain_fingerprint(r.text) for r in left.collect()]
+            assert all((a ^ b).bit_count() > 2 for i, a in enumerate(prints) for b in prints[:i])
+    assert {r.doc_id for r in left.collect()} == {r.doc_id for r in before.collect()}

@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from cinerate.llm.text import id_field, map_texts, sums_by_text
+from cinerate.llm.text import byte_texts, id_field, map_texts, sums_by_text
 
 # Families of languages by their codes. A language not named here is a family of its own.
 FAMILIES = {
@@ -27,6 +27,7 @@ FAMILIES = {
     "slavic": ["ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr", "sl"],
 }
 TRIGRAMS = 4096
+BYTES_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 
 
@@ -74,11 +75,17 @@ def support_vector_machine(rows: np.ndarray, positive: np.ndarray, steps: int =
     return weights[:-1], float(weights[-1])
 
 
-def train(texts: list[str], languages: list[str]) -> LanguageModel:
-    """Fit all machines on labelled texts."""
-    array, known = prepared(pa.array(texts, pa.string())), np.array(languages, dtype=object)
-    rows = np.stack([np.bincount(trigram_codes(np.frombuffer(t.encode(), np.uint8)), minlength=TRIGRAMS) / max(len(t.encode()) - 2, 1)
-                     for t in array.to_pylist()])
+def trigram_counts(text: bytes) -> np.ndarray:
+    """How often each trigram code occurs in a prepared text, counted stretch by stretch."""
+    data, counts = np.frombuffer(text, np.uint8), np.zeros(TRIGRAMS, np.int64)
+    for low in range(0, len(data) - 2, BYTES_AT_ONCE):
+        counts += np.bincount(trigram_codes(data[low:low + BYTES_AT_ONCE + 2]), minlength=TRIGRAMS)
+    return counts
+
+
+def train(counts: np.ndarray, languages: list[str]) -> LanguageModel:
+    """Fit all machines on the trigram counts of labelled texts, one row per text."""
+    rows, known = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1), np.array(languages, dtype=object)
     scale = 1 / (np.sqrt(rows.mean(axis=0)) + 1e-3)
     family_of = {language: family(language) for language in sorted(set(languages))}
     of_family = np.array([family_of[x] for x in languages], dtype=object)
@@ -147,9 +154,24 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
               .withColumn("rank", rank).where(F.col("rank") <= per_language).select(F.col("doc_id").alias("chosen_id")))
     sample = (labelled.join(F.broadcast(chosen), labelled[id_col] == F.col("chosen_id"), "left_semi")
               .where(labelled[text_col].isNotNull() & labelled[lang_col].isNotNull())
-              .select(labelled[text_col], labelled[lang_col], labelled[id_col]).collect())
-    sample.sort(key=lambda row: (row[1], row[2], row[0]))
-    model = train([row[0] for row in sample], [row[1] for row in sample]) if sample else LanguageModel({}, [], [])
+              .select(F.struct(labelled[lang_col].alias("lang"), labelled[id_col].alias("id")).alias("key"), labelled[text_col].alias("text")))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [trigram_counts(t) for t in byte_texts(pa.RecordBatch.from_arrays([prepared(batch.column("text"))], ["text"]))]
+            codes = [np.flatnonzero(c) for c in counts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(codes, pa.list_(pa.int64())),
+                 pa.array([c[k] for c, k in zip(counts, codes)], pa.list_(pa.int64()))], ["doc_id", "codes", "times"])
+
+    # Texts may be long, so only their counts, at most TRIGRAMS each, come to the driver.
+    lists = [StructField(name, ArrayType(LongType())) for name in ("codes", "times")]
+    found = sorted((r["doc_id"]["lang"], r["doc_id"]["id"], r["codes"], r["times"])
+                   for r in map_texts(sample, "key", "text", StructType([id_field(sample, "key"), *lists]), describe).collect())
+    counts = np.zeros((len(found), TRIGRAMS))
+    for row, (_, _, codes, times) in enumerate(found):
+        counts[row, codes] = times
+    model = train(counts, [r[0] for r in found]) if found else LanguageModel({}, [], [])
     schema = StructType([id_field(docs, id_col), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

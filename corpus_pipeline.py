@@ -31,10 +31,15 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by SimHash the one with the smallest ``doc_id`` stays."""
-    groups = near_duplicate_groups(docs, shingle=3, distance=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    """Of documents linked by SimHash the one with the smallest ``doc_id`` stays (null last).
+
+    Texts are distinct by now, so id and text together tell rows apart even where ids are null or repeated.
+    """
+    key = F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), docs["text"]), shingle=3, distance=2)
+    kept = groups.where("doc_id = component_id").select("doc_id.*")
+    same = docs["doc_id"].eqNullSafe(kept["id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -321,3 +321,12 @@ def test_pipeline_stages(spark, docs, nothing, rows):
             prints = [plain_fingerprint(r.text) for r in left.collect()]
             assert all((a ^ b).bit_count() > 2 for i, a in enumerate(prints) for b in prints[:i])
     assert {r.doc_id for r in left.collect()} == {r.doc_id for r in before.collect()}
+
+
+def test_one_near_copy_stays_when_ids_repeat_or_are_missing(spark):
+    import corpus_pipeline
+    table = spark.createDataFrame([(7, "Same words here"), (7, "same words here"), (None, "same WORDS here"),
+                                   (None, "another text of its own"), (None, "Another text of its own")], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted(r.text.lower() for r in left) == ["another text of its own", "same words here"]
+    assert [r.doc_id for r in left if "same" in r.text.lower()] == [7]

@@ -151,12 +151,15 @@ def genre_flag_name(genre: str) -> str:
     return "genre_" + "".join(out)
 
 
-def genre_flags(movies: DataFrame, genres: list[str] | None = None) -> DataFrame:
-    """One 0/1 column per genre name: 1 when some '|' piece equals the name exactly."""
+def genre_flag_columns(genres: list[str] | None = None) -> dict[str, Column]:
+    """For each genre name a 0/1 column: 1 when some '|' piece of ``genres`` equals it exactly."""
     pieces = C.genre_pieces("genres")
-    flags = [F.coalesce(F.array_contains(pieces, g).cast("int"), F.lit(0)).alias(genre_flag_name(g))
-             for g in (genres or GENRES)]
-    return movies.select("movie_id", *flags)
+    return {genre_flag_name(g): F.coalesce(F.array_contains(pieces, g).cast("int"), F.lit(0)) for g in (genres or GENRES)}
+
+
+def genre_flags(movies: DataFrame, genres: list[str] | None = None) -> DataFrame:
+    """One 0/1 column per genre name for every movie."""
+    return movies.select("movie_id", *[flag.alias(name) for name, flag in genre_flag_columns(genres).items()])
 
 
 def time_features(df: DataFrame, ts: str = "ts") -> DataFrame:

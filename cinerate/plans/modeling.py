@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.operators import evaluate, model, quality, stats
-from cinerate.operators.features import build_features, build_row_features, drop_features
+from cinerate.operators.features import build_features, build_row_features, drop_features, genre_flag_columns
 from cinerate.operators.model import add_split, model_rows, persist
 from cinerate.plans.inputs import features, features_with_split, joined
 from cinerate.schemas import DERIVED_COLUMNS, JOINED_COLUMNS, LABEL, MODEL_INPUTS
@@ -286,3 +286,68 @@ def tree_ensemble_classifier(spark: SparkSession, root: str, num_trees: int = 50
             F.lit("logistic_regression").alias("model"), "*"))
     finally:
         table.unpersist()
+
+
+METRICS = ["n_test", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "auc_pr"]
+
+
+def choose_fitted_threshold(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Tune the classifier, pick its probability threshold from a sweep, and report test metrics.
+
+    A new folder ``out`` receives the tuned model, the chosen threshold, the metrics at every
+    threshold, and the test rows with probability and final prediction.
+    """
+    table = _model_table(spark, root)
+    try:
+        fit_rows, test = _split(table)
+        best, _ = model.tune_classifier(fit_rows)
+        scored = persist(model.score(best, test).select("user_id", "movie_id", LABEL, "prob_positive"))
+        sweep = evaluate.threshold_sweep(scored, label=LABEL, score="prob_positive")
+        chosen = F.lit(evaluate.best_threshold(sweep).first()["threshold"]).alias("threshold")
+        final = evaluate.apply_threshold(scored, chosen, "prob_positive")
+        row = _quality_row(final, fit_rows.count()).select(chosen, *METRICS)
+        if out:
+            best.save(f"{out}/model")
+            row.write.parquet(f"{out}/threshold")
+            sweep.write.parquet(f"{out}/sweep")
+            final.write.parquet(f"{out}/scored")
+        scored.unpersist()
+        return row
+    finally:
+        table.unpersist()
+
+
+STRONG_INPUTS = ["age", "user_avg_rating", "movie_avg_rating", "user_rating_count", "num_genres"]
+AGE_CODES = [1, 18, 35, 45, 50, 56]  # beside 25, the most common, which sets no flag
+
+
+def compare_feature_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Test quality of the classifier on five choices of inputs, all fitted on the same rows.
+
+    All ten inputs; the strong ones alone; age as categories; genres added; and the product of
+    the user's and the movie's mean rating added.
+    """
+    ages = {f"age_{code}": (F.col("age") == code).cast("int") for code in AGE_CODES}
+    ages["age_other"] = (~F.col("age").isin(25, *AGE_CODES)).cast("int")
+    genres = genre_flag_columns()
+    both = {"mean_product": F.col("user_avg_rating") * F.col("movie_avg_rating")}
+    sets = {
+        "all": MODEL_INPUTS,
+        "strong": STRONG_INPUTS,
+        "age_categories": [c for c in MODEL_INPUTS if c != "age"] + list(ages),
+        "genres": MODEL_INPUTS + list(genres),
+        "interaction": MODEL_INPUTS + list(both),
+    }
+    rows = model_rows(features_with_split(spark, root)).withColumns({**ages, **genres, **both})
+    table = persist(rows.select(*MODEL_COLUMNS, *ages, *genres, *both))
+    result = None
+    try:
+        fit_rows, test = _split(table)
+        n_train = fit_rows.count()
+        for name, inputs in sets.items():
+            fitted = model.fit_classifier(fit_rows, inputs)
+            row = _quality_row(model.score(fitted, test, inputs), n_train).select(F.lit(name).alias("feature_set"), *METRICS)
+            result = row if result is None else result.unionByName(row)
+        return result
+    finally:
+        table.unpersist()

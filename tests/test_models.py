@@ -134,3 +134,29 @@ def test_group_statistics_stage_and_leak_free_pipeline(spark, small):
                                            if c not in model.STAT_COLUMNS]).count()
     assert scored.count() == complete
     pipeline.stages[0].release()
+
+
+def test_chosen_threshold_is_the_best_of_the_sweep(spark, small, tmp_path):
+    row = modeling.choose_fitted_threshold(spark, small, out=str(tmp_path)).first()
+    scored = spark.read.parquet(f"{tmp_path}/scored").collect()
+    assert row.n_test == len(scored) > 0
+
+    def weighted_f1(t):
+        total = 0.0
+        for side in (0, 1):
+            hits = sum(r.high_rating == side and (r.prob_positive >= t) == side for r in scored)
+            observed = sum(r.high_rating == side for r in scored)
+            predicted = sum((r.prob_positive >= t) == side for r in scored)
+            total += observed / len(scored) * (2 * hits / (observed + predicted) if observed + predicted else 0)
+        return total
+
+    best = max((0.3, 0.4, 0.5, 0.6, 0.7), key=lambda t: (round(weighted_f1(t), 4), -t))
+    assert row.threshold == best and abs(row.weighted_f1 - weighted_f1(best)) < 1e-9
+
+
+def test_feature_sets_share_their_rows(spark, small):
+    rows = {r.feature_set: r for r in modeling.compare_feature_sets(spark, small).collect()}
+    assert list(rows) == ["all", "strong", "age_categories", "genres", "interaction"]
+    assert len({r.n_test for r in rows.values()}) == 1
+    plain = modeling.train_high_rating_classifier(spark, small).first()
+    assert abs(rows["all"].accuracy - plain.accuracy) < 1e-9 and abs(rows["all"].auc_pr - plain.auc_pr) < 1e-6

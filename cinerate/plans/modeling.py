@@ -135,9 +135,9 @@ def fit_and_evaluate(train: DataFrame, test: DataFrame, save_to: str | None = No
     fitted = model.fit_classifier(fit_rows, **params)
     scored = model.score(fitted, test)
     if save_to:
-        fitted.write().overwrite().save(f"{save_to}/model")
+        fitted.save(f"{save_to}/model")
         (scored.select("user_id", "movie_id", LABEL, "prob_positive", "prediction")
-         .write.mode("overwrite").parquet(f"{save_to}/scored"))
+         .write.parquet(f"{save_to}/scored"))
     return _quality_row(scored, n_train), scored
 
 
@@ -172,7 +172,7 @@ def _tune(spark: SparkSession, root: str, save: bool = False):
     finally:
         fit_rows.unpersist()
     if save:
-        best.write().overwrite().save(work_dir(spark, "tune_high_rating_classifier") + "/model")
+        best.save(work_dir(spark, "tune_high_rating_classifier") + "/model")
     return best, grid
 
 

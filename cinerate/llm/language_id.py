@@ -141,8 +141,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     """``(doc_id, lang_pred, score)`` for every row of ``docs``.
 
     The model is fitted on at most ``per_language`` rows of each language in ``labelled``, those
-    with the lowest hash of their id. Whole texts are read. A null text and one without any
-    letter is ``und`` with score 0, as is every text if ``labelled`` has no language at all.
+    with the lowest hash of their id; of rows that share id and language one counts. Whole texts
+    are read. A null text and one without any letter is ``und`` with score 0, as is every text if
+    ``labelled`` has no language at all.
     """
     key = F.xxhash64(labelled[id_col].cast("string"))
     part = F.pmod(F.hash("doc_id"), F.lit(16))  # ranks each language in parts first, so none is sorted whole
@@ -164,10 +165,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
                 [batch.column("doc_id"), pa.array(codes, pa.list_(pa.int64())),
                  pa.array([c[k] for c, k in zip(counts, codes)], pa.list_(pa.int64()))], ["doc_id", "codes", "times"])
 
-    # Texts may be long, so only their counts, at most TRIGRAMS each, come to the driver.
+    # Texts may be long and ids repeated, so only counts, at most TRIGRAMS for each id, come to the driver.
     lists = [StructField(name, ArrayType(LongType())) for name in ("codes", "times")]
-    found = sorted((r["doc_id"]["lang"], r["doc_id"]["id"], r["codes"], r["times"])
-                   for r in map_texts(sample, "key", "text", StructType([id_field(sample, "key"), *lists]), describe).collect())
+    described = (map_texts(sample, "key", "text", StructType([id_field(sample, "key"), *lists]), describe)
+                 .groupBy("doc_id").agg(F.min(F.struct("codes", "times")).alias("counts")))
+    found = sorted((r["doc_id"]["lang"], r["doc_id"]["id"], r["counts"]["codes"], r["counts"]["times"]) for r in described.collect())
     counts = np.zeros((len(found), TRIGRAMS))
     for row, (_, _, codes, times) in enumerate(found):
         counts[row, codes] = times

@@ -191,5 +191,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest = (distinct.join(roots, "fingerprint").groupBy("root").agg(F.min("first_id").alias("smallest_id")))
     linked = roots.join(smallest, "root").select("fingerprint", "smallest_id")
     named = (distinct.join(linked, "fingerprint", "left")
-             .select("fingerprint", F.coalesce("smallest_id", "first_id").alias("component_id")))
+             .select("fingerprint", F.coalesce("smallest_id", "first_id").alias("component_id")).checkpoint())
+    # Both sides come straight from a shuffle, so Spark can split a fingerprint that many documents share.
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -103,7 +103,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 10_000, id_c
 
     The trees are fitted on at most ``sample`` rows of ``labels``, those with the lowest hash of
     their id; their statistics are computed by Spark and only those reach the driver. Null labels
-    are left out; of several labels for one id the highest counts. Null and empty texts are scored
+    are left out; of several labels for one id the highest counts, and of several texts one. Null and empty texts are scored
     like any other. Without labels every score is one half.
     """
     chosen = (labels.where(labels[label_col].isNotNull()).groupBy(labels[id_col].alias("label_id"))
@@ -118,6 +118,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 10_000, id_c
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), rows], ["doc_id", "rows"])
 
     known = map_texts(marked, "key", "text", StructType([id_field(marked, "key"), StructField("rows", ArrayType(DoubleType()))]), describe)
+    known = known.groupBy("doc_id").agg(F.min("rows").alias("rows"))  # an id may be repeated any number of times
     found = sorted((r["doc_id"]["doc_id"], r["doc_id"]["label"], r["rows"]) for r in known.collect())
     trees = (boosted_trees(np.array([r[2] for r in found]), np.array([r[1] for r in found])) if found
              else Trees(np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 2)), 0.0))

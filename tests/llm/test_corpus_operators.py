@@ -275,6 +275,16 @@ def test_language_id(docs, rows):
     assert all(0 <= r.score <= 1 for r in got) and len(got) == len(rows)
 
 
+def test_a_repeated_labelled_row_counts_once(spark, docs, rows):
+    again = spark.createDataFrame([rows[20][:5]] * 90, "doc_id long, text string, lang string, source string, quality int")
+    more = docs.select(*again.columns).unionByName(again)
+    assert sorted(language_id.identify_languages(docs, docs).where("doc_id < 60").collect()) == \
+        sorted(language_id.identify_languages(docs, more).where("doc_id < 60").collect())
+    labels = docs.select("doc_id", "quality")
+    once, repeated = (quality.score_quality(d, labels).where("doc_id < 60").distinct().collect() for d in (docs, more))
+    assert sorted(once) == sorted(repeated)
+
+
 def test_quality_separates_held_out_texts(spark):
     pick = random.Random(1)
     texts = [" ".join(pick.choice(["tree", "river", "stone", "cloud"]) + ("###" if i % 3 == 0 else "") for _ in range(40)) for i in range(300)]

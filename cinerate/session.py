@@ -80,7 +80,7 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers that run its functions.
 
-    Only jobs with Python code on executors (grouped pandas state functions) need it. If the
+    Only jobs with Python code on executors need it. If the
     package is installed on the cluster's workers this is harmless; otherwise it zips the
     package once per context and distributes it with ``addPyFile``.
     """

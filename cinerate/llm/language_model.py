@@ -1,37 +1,37 @@
 """Scoring texts with a bigram model whose counts sit in a log-frequency Bloom filter.
 
-The model learns from one pass that counts words and one that counts word pairs. A pair is
-kept if it makes up at least ``floor`` of all tokens, so at most ``1 / floor`` pairs, and as many
-words, are ever broadcast, however large the corpus. A kept pair is put into a Bloom filter
-once for each step of its count on a logarithmic scale; probing one step after another until
-one is missing gives the count back. What a word's kept followers leave of its count goes to
-all other words by their own frequency. Rarer words are looked up in the full word counts with
-a join.
+The model counts every word and every word pair. Counts are split into parts by the hash of what
+they count, so a part stays small however large the corpus is. Within a part a pair is put into a
+Bloom filter once for each step of its count on a logarithmic scale; probing one step after
+another until one is missing gives the count back. To score texts, a batch of them sends each of
+its distinct words and pairs to the part that holds it, and gets their counts back in order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from cinerate.llm.text import byte_texts, id_field, map_texts, words
 
 END = b" "  # ends every text; no word contains a space
 ROWS_AT_ONCE = 1_000
+PART_BYTES = 1 << 25
 HASHES, BITS_PER_ENTRY = 4, 12
 STEP = 1.25
-DISCOUNT = 0.75
+PRIOR = 500.0
 
 
 class CountFilter:
-    """A Bloom filter that holds counts of 64-bit keys, rounded to powers of ``STEP`` times ``unit``."""
+    """A Bloom filter that holds counts of 64-bit keys, rounded down to powers of ``STEP`` times ``unit``."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, unit: float):
         self.unit = unit
@@ -43,14 +43,21 @@ class CountFilter:
                 place = self.places(keys[levels >= level], level, k)
                 np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
 
+    @classmethod
+    def of(cls, bits: np.ndarray) -> CountFilter:
+        """A filter of whole counts from the bits of an earlier one."""
+        held = cls.__new__(cls)
+        held.unit, held.bits, held.size = 1.0, bits, np.uint64(len(bits).bit_length() + 2)
+        return held
+
     def places(self, keys: np.ndarray, level: int, k: int) -> np.ndarray:
         mixed = (keys.astype(np.uint64) + np.uint64((level * HASHES + k) * 0x9E3779B97F4A7C15 % 2 ** 64)) * np.uint64(0xBF58476D1CE4E5B9)
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
         return mixed >> (np.uint64(64) - self.size)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The rounded count of each key; 0 for one that was never put in."""
-        levels, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The step on the logarithmic scale of each key's count; 0 for one that was never put in."""
+        levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         level = 1
         while len(present):
             for k in range(HASHES):
@@ -58,18 +65,16 @@ class CountFilter:
                 present = present[(self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
             levels[present] = level
             level += 1
-        return np.where(levels > 0, self.unit * STEP ** (levels - 0.5), 0.0)
+        return levels
 
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The rounded count of each key; 0 for one that was never put in."""
+        return self.unit * least_counts(self.levels(keys))
 
-class Model(NamedTuple):
-    """Frequent words (sorted hashes, counts, share left to other followers) and the pairs' filter."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    left: np.ndarray
-    pairs: CountFilter
-    tokens: int
-    kinds: int
+def least_counts(levels: np.ndarray) -> np.ndarray:
+    """The smallest whole count on each step, which is the count itself up to 6."""
+    return np.where(levels > 0, np.ceil(STEP ** (levels - 1.0) - 1e-6), 0.0)
 
 
 def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,116 +86,138 @@ def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         tokens += found
         tokens.append(END)
         sizes.append(len(found) + 1)
-    return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64), np.array(sizes, np.int64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens)), np.array(sizes, np.int64)
+
+
+def pair_keys(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token with the one before it; before a text stands the end of another."""
+    mixed = (np.roll(tokens, 1) * np.uint64(0x9E3779B97F4A7C15)) ^ tokens
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def part_edges(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Where each of the ``2 ** bits`` parts begins and ends in sorted keys."""
+    inner = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    return np.concatenate([[0], inner, [len(keys)]])
 
 
-def find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The position of each hash in a sorted array, or -1."""
-    if not len(sorted_hashes):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(sorted_hashes, hashes), len(sorted_hashes) - 1)
-    return np.where(sorted_hashes[at] == hashes, at, -1)
+def by_part(values: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    return [values[a:b].tobytes() for a, b in zip(edges, edges[1:])]
 
 
-def followers(positions: np.ndarray, end: int) -> np.ndarray:
-    """The position of the token before each one; before a text stands the end of another."""
-    return np.concatenate([[end], positions[:-1]])
+def short(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The 32 bits of each key that follow those naming its part."""
+    return (keys >> np.uint64(32 - bits)).astype(np.uint32)
 
 
-def counted(docs: DataFrame, id_col: str, text_col: str, keys) -> DataFrame:
-    """``(key, count)`` of what ``keys`` makes of the token hashes, added up within tasks first."""
-    schema = StructType([StructField("key", LongType()), StructField("count", LongType())])
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
+
+
+def train(docs: DataFrame, bits: int, id_col: str, text_col: str) -> DataFrame:
+    """One row per part: its words with their counts, and its pairs' filter."""
+    blobs = [StructField(n, BinaryType()) for n in ("words", "word_counts", "pairs", "pair_counts")]
+    counted = StructType([StructField("part", IntegerType()), *blobs])
+    held = StructType([*counted.fields[:3], StructField("filter", BinaryType()), StructField("tokens", LongType()), StructField("kinds", LongType())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = byte_texts(batch)
-            parts = [keys(token_hashes(texts[i:i + ROWS_AT_ONCE])[0]) for i in range(0, len(texts), ROWS_AT_ONCE)]
-            distinct, count = np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(count)], ["key", "count"])
-
-    return map_texts(docs, id_col, text_col, schema, run).groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def train(docs: DataFrame, floor: float, id_col: str, text_col: str) -> tuple[DataFrame, Model]:
-    """All word counts as a table, and the model of what is frequent."""
-    spark = docs.sparkSession
-    counts = counted(docs, id_col, text_col, lambda hashes: hashes).checkpoint()
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    unit = max(1.0, floor * total[0])
-    head = counts.where(F.col("count") >= unit).toArrow().sort_by("key")  # at most 1 / floor rows
-    hashes, seen = head.column("key").to_numpy(), head.column("count").to_numpy()
-    end = int(find(hashes, token_hashes([None])[0])[0])
-    known = spark.sparkContext.broadcast(hashes)
-
-    def pair_keys(tokens: np.ndarray) -> np.ndarray:
-        # A frequent pair consists of frequent words, so no other pair needs counting.
-        second = find(known.value, tokens)
-        first = followers(second, end)
-        return (first * len(known.value) + second)[(first >= 0) & (second >= 0)]
-
-    pairs = counted(docs, id_col, text_col, pair_keys).where(F.col("count") >= unit).toArrow().sort_by("key")
-    keys = pairs.column("key").to_numpy()
-    holder = CountFilter(keys, pairs.column("count").to_numpy(), unit)
-    used = np.bincount(keys // max(len(hashes), 1), np.maximum(holder.counts(keys) - DISCOUNT, 0), len(hashes))
-    left = np.maximum(seen - used, DISCOUNT) / np.maximum(seen, 1)
-    return counts.where(F.col("count") < unit), Model(hashes, seen, np.minimum(left, 1.0), holder, int(total[0]), int(total[1]))
-
-
-def score_texts(docs: DataFrame, training: DataFrame, floor: float = 2.0 ** -21, id_col: str = "doc_id",
+            if batch.num_rows:
+                texts = byte_texts(batch)
+                tokens = [token_hashes(texts[i:i + ROWS_AT_ONCE])[0] for i in range(0, len(texts), ROWS_AT_ONCE)]
+                single, times = np.unique(np.concatenate(tokens), return_counts=True)
+                pairs, together = np.unique(np.concatenate([pair_keys(t) for t in tokens]), return_counts=True)
+                at, pairs_at = part_edges(single, bits), part_edges(pairs, bits)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(1 << bits), pa.int32()), *[pa.array(x, pa.binary()) for x in (
+                        by_part(single, at), by_part(times.astype(np.int32), at),
+                        by_part(short(pairs, bits), pairs_at), by_part(together.astype(np.int32), pairs_at))]], counted.names)
+
+    def hold(rows: pa.Table) -> pa.Table:
+        single, times = added(joined(rows["words"], np.uint64), joined(rows["word_counts"], np.int32))
+        pairs = CountFilter(*added(joined(rows["pairs"], np.uint32), joined(rows["pair_counts"], np.int32)), 1.0)
+        return pa.table([rows["part"][:1], *[pa.array([x.tobytes()], pa.binary()) for x in (single, times, pairs.bits)],
+                         pa.array([int(times.sum())]), pa.array([len(single)])], held.names)
+
+    return map_texts(docs, id_col, text_col, counted, count).groupBy("part").applyInArrow(hold, held).checkpoint()
+
+
+def score_texts(docs: DataFrame, training: DataFrame, part_bytes: float = PART_BYTES, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
     Tokens are the words in lower case and one end for each text, which is all that null and
     empty texts have. ``score`` is the text's log10 probability by the pair model, ``base_score``
-    by single words with one added to every count. ``n_known`` counts tokens seen in ``training``.
-    Repeated rows are scored, and counted in training, as often as they occur.
+    by single words with one added to every count. In the pair model a word's followers have their
+    counts, and ``PRIOR`` more are shared by all words as single words are. ``n_known`` counts
+    tokens seen in ``training``. Repeated rows are scored, and counted in training, as often as
+    they occur. A part of the model holds the counts of about ``part_bytes`` of text.
     """
-    rare, trained = train(training, floor, id_col, text_col)
-    model = docs.sparkSession.sparkContext.broadcast(trained)
-    number = [StructField(n, LongType()) for n in ("n_tokens", "n_known")]
-    part = [StructField(n, DoubleType()) for n in ("base", "pairs")]
-    lists = [StructField(n, ArrayType(LongType())) for n in ("key", "times")]
-    schema = StructType([id_field(docs, id_col), *number, *part, *lists])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
-        end = int(find(m.hashes, token_hashes([None])[0])[0])
-        space = m.tokens + m.kinds + 1
+    size = sum(d.agg(F.coalesce(F.sum(F.octet_length(d[text_col].cast("string"))), F.lit(0))).first()[0] for d in (docs, training))
+    bits = min(max(1, math.ceil(math.log2(max(size / part_bytes, 1)))), 16)
+    parts = train(training, bits, id_col, text_col)
+    total, kinds = parts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    space = total + kinds + 1
+    own = id_field(docs, id_col)
+    blobs = [StructField(n, BinaryType()) for n in ("sizes", "tokens", "words", "pairs")]
+    asked = StructType([StructField("part", IntegerType()), StructField("batch", LongType()), StructField("ids", ArrayType(own.dataType)), *blobs])
+    result = StructType([own, *[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")],
+                         *[StructField(n, DoubleType()) for n in ("base_score", "score")]])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each batch of texts a row with its tokens, and a row for each part with what is asked of it."""
+        number = TaskContext.get().partitionId() << 32
         for whole in batches:
             for row in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(row, ROWS_AT_ONCE)
                 tokens, sizes = token_hashes(byte_texts(batch))
-                second = find(m.hashes, tokens)
-                frequent = second >= 0
-                first = followers(second, end)
-                alone = np.where(frequent, m.counts[second] + 1.0, 1.0) if len(m.hashes) else np.ones(len(tokens))
-                follows = first >= 0
-                share = np.where(follows, m.left[first], 1.0) if len(m.hashes) else np.ones(len(tokens))
-                chance = share * alone / space
-                both = np.flatnonzero(frequent & follows)
-                if len(both):
-                    distinct, which = np.unique(first[both] * len(m.hashes) + second[both], return_inverse=True)
-                    times = np.maximum(m.pairs.counts(distinct) - DISCOUNT, 0)[which]
-                    chance[both] += np.minimum(times / m.counts[first[both]], 1.0)
-                starts = np.cumsum(sizes) - sizes
-                doc = np.repeat(np.arange(len(sizes)), sizes)[~frequent]
-                order = np.lexsort((tokens[~frequent], doc))
-                doc, others = doc[order], tokens[~frequent][order]
-                new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (others[1:] != others[:-1])])) if len(doc) else np.zeros(0, int)
-                offsets = pa.array(np.searchsorted(doc[new], np.arange(len(sizes) + 1)).astype(np.int32))
-                repeats = np.diff(np.append(new, len(doc)))
+                single, at = np.unique(tokens, return_inverse=True)
+                pairs = np.unique(pair_keys(tokens))
+                rows, empty = (1 << bits) + 1, [None] * (1 << bits)
+                ids = pa.ListArray.from_arrays(pa.array([0] + [len(sizes)] * rows, pa.int32()), batch.column("doc_id"))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(sizes), pa.array(np.add.reduceat(frequent, starts, dtype=np.int64)),
-                     pa.array(np.add.reduceat(np.log10(alone / space), starts)), pa.array(np.add.reduceat(np.log10(np.minimum(chance, 1.0)), starts)),
-                     pa.ListArray.from_arrays(offsets, pa.array(others[new])), pa.ListArray.from_arrays(offsets, pa.array(repeats))],
-                    [f.name for f in schema])
-
-    scored = map_texts(docs, id_col, text_col, schema, run).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    # A rare word's share of the probability is a factor of its own, so its count can be added later.
-    found = (scored.select("row", F.inline(F.arrays_zip("key", "times"))).join(rare, "key")
-             .groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("count") + 1.0)).alias("gain")))
-    gain = F.coalesce("gain", F.lit(0.0))
-    return (scored.drop("key", "times").join(found, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-                    F.lit(trained.tokens).cast("long").alias("train_tokens"), (F.col("base") + gain).alias("base_score"),
-                    (F.col("pairs") + gain).alias("score")))
+                    [pa.array([xxhash.xxh32_intdigest(str(number)) % (1 << bits), *range(1 << bits)], pa.int32()), pa.array([number] * rows), ids,
+                     *[pa.array(x, pa.binary()) for x in (
+                         [sizes.tobytes(), *empty], [pa.compress(at.astype(np.int32).tobytes(), "zstd", asbytes=True), *empty],
+                         [single.tobytes(), *by_part(single, part_edges(single, bits))],
+                         [None, *by_part(short(pairs, bits), part_edges(pairs, bits))])]], asked.names)
+                number += 1
+
+    def answer(rows: pa.Table, part: pa.Table) -> pa.Table:
+        """Put counts in the place of the words and pairs that are asked for."""
+        known, times = joined(part["words"], np.uint64), joined(part["word_counts"], np.int64)
+        pairs = CountFilter.of(joined(part["filter"], np.uint8)) if part.num_rows else None
+        singles, together = [], []
+        for tokens, single, pair in zip(rows["tokens"], rows["words"].to_pylist(), rows["pairs"].to_pylist()):
+            if not tokens.is_valid:
+                single, pair = np.frombuffer(single, np.uint64), np.frombuffer(pair, np.uint32)
+                at = np.minimum(np.searchsorted(known, single), max(len(known) - 1, 0))
+                single = (np.where(known[at] == single, times[at], 0) if len(known) else np.zeros(len(single), np.int64)).tobytes()
+                pair = (pairs.levels(pair) if pairs else np.zeros(len(pair), np.uint8)).tobytes()
+            singles.append(single)
+            together.append(pair)
+        return pa.table([*rows.columns[:5], pa.array(singles, pa.binary()), pa.array(together, pa.binary())], asked.names)
+
+    def score(rows: pa.Table) -> pa.Table:
+        own_row = rows.filter(rows["tokens"].is_valid())
+        counts = rows.filter(rows["tokens"].is_null()).sort_by("part")
+        sizes = joined(own_row["sizes"], np.int64)
+        at = np.frombuffer(pa.decompress(own_row["tokens"][0].as_py(), 4 * int(sizes.sum()), "zstd", asbytes=True), np.int32)
+        seen = joined(counts["words"], np.int64)[at]
+        _, pair = np.unique(pair_keys(joined(own_row["words"], np.uint64)[at]), return_inverse=True)
+        together = least_counts(joined(counts["pairs"], np.uint8))[pair]
+        alone, before = (seen + 1.0) / space, np.roll(seen, 1)
+        chance = (np.minimum(together, before) + PRIOR * alone) / (before + PRIOR)
+        starts = np.cumsum(sizes) - sizes
+        return pa.table([own_row["ids"].combine_chunks().flatten(), pa.array(sizes), pa.array(np.add.reduceat(seen > 0, starts, dtype=np.int64)),
+                         pa.array(np.full(len(sizes), total)), pa.array(np.add.reduceat(np.log10(alone), starts)),
+                         pa.array(np.add.reduceat(np.log10(chance), starts))], result.names)
+
+    return (map_texts(docs, id_col, text_col, asked, ask).groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(answer, asked)
+            .groupBy("batch").applyInArrow(score, result))

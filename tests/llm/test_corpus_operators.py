@@ -242,8 +242,8 @@ def test_licenses(spark):
     assert (long.license, long.begin) == ("MIT", 5000) and 0.9 < long.coverage < 1
 
 
-@pytest.mark.parametrize("floor", [2.0 ** -21, 0.01])
-def test_likelihood(docs, rows, floor):
+@pytest.mark.parametrize("part_bytes", [2 ** 25, 20_000])
+def test_likelihood(docs, rows, part_bytes):
     training = docs.where("doc_id % 3 > 0")
     counts = Counter()
     for r in rows:
@@ -254,11 +254,20 @@ def test_likelihood(docs, rows, floor):
     for r in rows:
         tokens = [*words(r[1]), b" "]
         expected[r[0], len(tokens), sum(t in counts for t in tokens), round(sum(math.log10(counts[t] + 1) - space for t in tokens), 4)] += 1
-    got = language_model.score_texts(docs, training, floor).collect()
+    got = language_model.score_texts(docs, training, part_bytes).collect()
     assert Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in got) == expected
     assert all(r.train_tokens == counts.total() and r.score < 0 for r in got)
 
 
+def test_rare_pairs_count_however_many_tokens_there_are(spark):
+    common = [(i, "the same " * 5000) for i in range(300)]
+    training = spark.createDataFrame([*common, (300, "seldom met"), (301, "hardly known")], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "seldom met"), (1, "seldom known")], "doc_id long, text string")
+    together, apart = sorted(language_model.score_texts(asked, training).collect())
+    assert together.base_score == pytest.approx(apart.base_score)
+    assert together.score > apart.score + 1
+
+
 def test_count_filter_returns_rounded_counts():
     keys, counts = np.arange(5000) * 7, np.random.default_rng(0).integers(1, 10 ** 6, 5000)
     held = language_model.CountFilter(keys, counts, 1.0)

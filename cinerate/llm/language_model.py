@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, Lo
 from cinerate.llm.text import byte_texts, id_field, map_texts, words
 
 END = b" "  # ends every text; no word contains a space
-ROWS_AT_ONCE = 1_000
+ROWS_AT_ONCE = 4_000
 PART_BYTES = 1 << 25
 HASHES, BITS_PER_ENTRY = 4, 12
 STEP = 1.25
@@ -111,6 +111,28 @@ def short(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(32 - bits)).astype(np.uint32)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: first the lowest byte of each, then the next."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size // width).T).reshape(-1).view(kind)
+
+
+def packed_keys(keys: np.ndarray, bits: int) -> list[bytes]:
+    """The short keys of each part as steps from one to the next."""
+    edges, keys = part_edges(keys, bits), short(keys, bits)
+    return [packed(np.diff(keys[a:b], prepend=np.uint32(0))) for a, b in zip(edges, edges[1:])]
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint32), dtype=np.uint32)
+
+
 def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
 
@@ -137,11 +159,12 @@ def train(docs: DataFrame, bits: int, id_col: str, text_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(1 << bits), pa.int32()), *[pa.array(x, pa.binary()) for x in (
                         by_part(single, at), by_part(times.astype(np.int32), at),
-                        by_part(short(pairs, bits), pairs_at), by_part(together.astype(np.int32), pairs_at))]], counted.names)
+                        packed_keys(pairs, bits), [packed(together[a:b].astype(np.int32)) for a, b in zip(pairs_at, pairs_at[1:])])]], counted.names)
 
     def hold(rows: pa.Table) -> pa.Table:
         single, times = added(joined(rows["words"], np.uint64), joined(rows["word_counts"], np.int32))
-        pairs = CountFilter(*added(joined(rows["pairs"], np.uint32), joined(rows["pair_counts"], np.int32)), 1.0)
+        pairs = CountFilter(*added(np.concatenate([unpacked_keys(x) for x in rows["pairs"].to_pylist()]),
+                                   np.concatenate([unpacked(x, np.int32) for x in rows["pair_counts"].to_pylist()])), 1.0)
         return pa.table([rows["part"][:1], *[pa.array([x.tobytes()], pa.binary()) for x in (single, times, pairs.bits)],
                          pa.array([int(times.sum())]), pa.array([len(single)])], held.names)
 
@@ -184,34 +207,34 @@ def score_texts(docs: DataFrame, training: DataFrame, part_bytes: float = PART_B
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([xxhash.xxh32_intdigest(str(number)) % (1 << bits), *range(1 << bits)], pa.int32()), pa.array([number] * rows), ids,
                      *[pa.array(x, pa.binary()) for x in (
-                         [sizes.tobytes(), *empty], [pa.compress(at.astype(np.int32).tobytes(), "zstd", asbytes=True), *empty],
-                         [single.tobytes(), *by_part(single, part_edges(single, bits))],
-                         [None, *by_part(short(pairs, bits), part_edges(pairs, bits))])]], asked.names)
+                         [sizes.tobytes(), *empty], [packed(at.astype(np.int32)), *empty],
+                         [None, *by_part(single, part_edges(single, bits))],
+                         [None, *packed_keys(pairs, bits)])]], asked.names)
                 number += 1
 
     def answer(rows: pa.Table, part: pa.Table) -> pa.Table:
-        """Put counts in the place of the words and pairs that are asked for."""
+        """Add the counts of the words, and put those of the pairs in their place."""
         known, times = joined(part["words"], np.uint64), joined(part["word_counts"], np.int64)
         pairs = CountFilter.of(joined(part["filter"], np.uint8)) if part.num_rows else None
-        singles, together = [], []
-        for tokens, single, pair in zip(rows["tokens"], rows["words"].to_pylist(), rows["pairs"].to_pylist()):
-            if not tokens.is_valid:
-                single, pair = np.frombuffer(single, np.uint64), np.frombuffer(pair, np.uint32)
+        counts, together = [], []
+        for own_tokens, single, pair in zip(rows["tokens"].to_pylist(), rows["words"].to_pylist(), rows["pairs"].to_pylist()):
+            if own_tokens is None:
+                single, pair = np.frombuffer(single, np.uint64), unpacked_keys(pair)
                 at = np.minimum(np.searchsorted(known, single), max(len(known) - 1, 0))
-                single = (np.where(known[at] == single, times[at], 0) if len(known) else np.zeros(len(single), np.int64)).tobytes()
-                pair = (pairs.levels(pair) if pairs else np.zeros(len(pair), np.uint8)).tobytes()
-            singles.append(single)
+                own_tokens = packed(np.where(known[at] == single, times[at], 0) if len(known) else np.zeros(len(single), np.int64))
+                pair = packed(pairs.levels(pair) if pairs else np.zeros(len(pair), np.uint8))
+            counts.append(own_tokens)
             together.append(pair)
-        return pa.table([*rows.columns[:5], pa.array(singles, pa.binary()), pa.array(together, pa.binary())], asked.names)
+        return pa.table([*rows.columns[:4], pa.array(counts, pa.binary()), rows["words"], pa.array(together, pa.binary())], asked.names)
 
     def score(rows: pa.Table) -> pa.Table:
-        own_row = rows.filter(rows["tokens"].is_valid())
-        counts = rows.filter(rows["tokens"].is_null()).sort_by("part")
+        own_row = rows.filter(rows["sizes"].is_valid())
+        counts = rows.filter(rows["sizes"].is_null()).sort_by("part")
         sizes = joined(own_row["sizes"], np.int64)
-        at = np.frombuffer(pa.decompress(own_row["tokens"][0].as_py(), 4 * int(sizes.sum()), "zstd", asbytes=True), np.int32)
-        seen = joined(counts["words"], np.int64)[at]
-        _, pair = np.unique(pair_keys(joined(own_row["words"], np.uint64)[at]), return_inverse=True)
-        together = least_counts(joined(counts["pairs"], np.uint8))[pair]
+        at = unpacked(own_row["tokens"][0].as_py(), np.int32)
+        seen = np.concatenate([unpacked(x, np.int64) for x in counts["tokens"].to_pylist()])[at]
+        _, pair = np.unique(pair_keys(joined(counts["words"], np.uint64)[at]), return_inverse=True)
+        together = least_counts(np.concatenate([unpacked(x, np.uint8) for x in counts["pairs"].to_pylist()]))[pair]
         alone, before = (seen + 1.0) / space, np.roll(seen, 1)
         chance = (np.minimum(together, before) + PRIOR * alone) / (before + PRIOR)
         starts = np.cumsum(sizes) - sizes

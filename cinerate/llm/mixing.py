@@ -3,7 +3,8 @@
 Every source gets a target number of words. Whole copies of all its documents that fit are
 allocated first; what then remains is filled by a sample without replacement. For that sample
 documents are ranked by their random odds divided by their inclusion odds, and the lowest
-ranked are taken until the source's remaining words are filled.
+ranked are taken until the source's remaining words are filled. Where the next one is too long, it
+is passed over and the words still missing are filled in the same way from shorter documents.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BUCKETS = 4096
 BROADCAST_ROWS = 100_000
+SMALL_GAP = 0.001
 
 
 def random_odds(key: Column) -> Column:
@@ -47,54 +49,66 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0) -> DataFrame:
-    """Per source: size, target, whole copies, inclusion odds and which documents are sampled.
+    """Per source: size, target, whole copies and which documents are sampled.
 
-    ``sized`` has ``source``, ``size`` and ``key`` (a random number) of each document. Ranks are
-    summed in buckets first; only the bucket in which a source's words run out, one of
-    ``RANK_BUCKETS``, is sorted document by document.
+    ``sized`` has ``source``, ``size`` and ``key`` (a random number) of each document. ``cuts``
+    lists up to which rank documents of at most ``room`` words are taken. Cuts are added until the
+    gap to the target is at most ``SMALL_GAP`` of it or no document fits any more.
     """
-    odds = random_odds(F.col("key"))
-    bucket = F.floor(odds / (1 + odds) * RANK_BUCKETS)
-    buckets = sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words")).checkpoint()
-    targets = source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = (targets.withColumn("whole", F.floor(rate))
+    plan = (source_targets(sizes.checkpoint(), weights, share, most).withColumn("whole", F.floor(rate))
             .withColumn("inclusion_odds", (rate - F.col("whole")) / (1 - (rate - F.col("whole"))))
-            .withColumn("remaining", F.col("target") - F.col("whole") * F.col("source_size"))
-            .checkpoint())
-    running = F.sum("words").over(Window.partitionBy("p.source").orderBy("bucket"))
-    filled = (buckets.alias("b").join(plan.alias("p"), F.col("b.source").eqNullSafe(F.col("p.source")))
-              .select("p.source", "remaining", "inclusion_odds", "bucket", "words", running.alias("upto")))
-    last = (filled.where("upto > remaining and remaining > 0")
-            .groupBy("source", "remaining", "inclusion_odds").agg(F.min(F.struct("bucket", F.col("upto") - F.col("words"))).alias("at"))
-            .select(F.col("source").alias("last_source"), "remaining", "inclusion_odds",
-                    F.col("at.bucket").alias("last_bucket"), F.col("at.col2").alias("words_before")))
-    fits = F.col("upto") <= F.col("remaining")
-    cut = (sized.withColumn("bucket", bucket)
-           .join(last, F.col("source").eqNullSafe(F.col("last_source")) & (F.col("bucket") == F.col("last_bucket")))
-           .withColumn("rank", F.try_divide(odds, F.col("inclusion_odds")))
-           .withColumn("upto", F.col("words_before") + F.sum("size").over(Window.partitionBy("last_source").orderBy("rank", "size")))
-           .groupBy("last_source", "last_bucket", "remaining", "words_before")
-           .agg(F.max(F.when(fits, F.col("rank"))).alias("in_bucket"), F.max(F.when(fits, F.col("upto"))).alias("filled"))
-           .select("last_source", "last_bucket", F.coalesce("in_bucket", F.lit(0.0)).alias("in_bucket"),
-                   (F.col("remaining") - F.coalesce("filled", "words_before")).alias("gap")))
-    plan = (plan.join(cut, F.col("source").eqNullSafe(F.col("last_source")), "left")
-            .select("source", "source_size", "target", "whole", "inclusion_odds", "last_bucket", "in_bucket", "gap",
-                    F.lit(None).cast("long").alias("last_key")))
+            .withColumn("gap", F.col("target") - F.col("whole") * F.col("source_size"))
+            .withColumn("cuts", F.array().cast("array<struct<room:double,rank:double>>"))
+            .withColumn("last_key", F.lit(None).cast("long")).checkpoint())
+    while True:
+        cut = next_cut(sized, plan).checkpoint()
+        if cut.isEmpty():
+            break
+        plan = (plan.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left")
+                .withColumn("cuts", F.when(F.col("rank").isNull(), F.col("cuts"))
+                            .otherwise(F.concat("cuts", F.array(F.struct(F.col("gap").alias("room"), "rank")))))
+                .withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0)))
+                .select(*plan.columns).checkpoint())
     # The words still missing go to the document, not sampled so far, that comes nearest to them.
     missing = F.abs(F.col("size") - F.col("gap"))
-    fillers = (with_plan(sized, plan).where((copies(F.col("key")) == F.col("whole")) & (missing < F.col("gap")))
+    fillers = (with_plan(sized, plan).where((copies(F.col("key"), F.col("size")) == F.col("whole")) & (missing < F.col("gap")))
                .groupBy("source").agg(F.min(F.struct(missing, "key"))["key"].alias("filler"))
                .withColumnRenamed("source", "filler_source"))
     return (plan.join(fillers, F.col("source").eqNullSafe(F.col("filler_source")), "left")
-            .select(*[c for c in plan.columns if c not in ("gap", "last_key")], F.col("filler").alias("last_key")))
+            .select("source", "source_size", "target", "whole", "inclusion_odds", "cuts", F.col("filler").alias("last_key")))
+
 
+def next_cut(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """``(cut_source, rank, filled)`` of the sources whose gap documents not taken so far can fill.
 
-def copies(key: Column) -> Column:
-    """How often the mix takes a document, from its random key and its source's plan."""
-    odds = random_odds(key)
-    bucket = F.floor(odds / (1 + odds) * RANK_BUCKETS)
-    sampled = (bucket < F.col("last_bucket")) | ((bucket == F.col("last_bucket")) & (F.try_divide(odds, F.col("inclusion_odds")) <= F.col("in_bucket")))
+    Ranks are summed in buckets first; only the bucket in which a source's gap is filled, one of
+    ``RANK_BUCKETS``, is sorted document by document.
+    """
+    odds = random_odds(F.col("key"))
+    unfilled = plan.where(F.col("gap") > SMALL_GAP * F.col("target"))
+    left = (with_plan(sized, unfilled)
+            .where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (copies(F.col("key"), F.col("size")) == F.col("whole")))
+            .select("source", "size", "gap", (odds / F.col("inclusion_odds")).alias("rank"), F.floor(odds / (1 + odds) * RANK_BUCKETS).alias("bucket")))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
+    buckets = (left.groupBy("source", "gap", "bucket").agg(F.sum("size").alias("words"), F.max("rank").alias("highest"))
+               .withColumn("upto", upto).checkpoint())
+    fits = F.col("upto") <= F.col("gap")
+    whole = buckets.where(fits).groupBy("source").agg(F.max("highest").alias("rank"), F.max("upto").alias("filled"))
+    last = (buckets.where(~fits).groupBy("source").agg(F.min(F.struct("bucket", F.col("upto") - F.col("words"))).alias("at"))
+            .select(F.col("source").alias("last_source"), F.col("at.bucket").alias("last_bucket"), F.col("at.col2").alias("before")))
+    within = (left.join(last, F.col("source").eqNullSafe(F.col("last_source")) & (F.col("bucket") == F.col("last_bucket")))
+              .withColumn("upto", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank")))
+              .where(fits).groupBy("source").agg(F.max("rank").alias("rank"), F.max("upto").alias("filled")))
+    return (whole.unionByName(within).groupBy(F.col("source").alias("cut_source"))
+            .agg(F.max("rank").alias("rank"), F.max("filled").alias("filled")))
+
+
+def copies(key: Column, size: Column) -> Column:
+    """How often the mix takes a document, from its random key, its size and its source's plan."""
+    rank = F.try_divide(random_odds(key), F.col("inclusion_odds"))
+    sampled = F.exists("cuts", lambda cut: (size <= cut["room"]) & (rank <= cut["rank"]))
     chosen = F.coalesce(sampled, F.lit(False)) | F.coalesce(key == F.col("last_key"), F.lit(False))
     return (F.col("whole") + chosen.cast("int")).cast("int")
 
@@ -107,9 +121,13 @@ def with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
 
 
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def sized_documents(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
     return docs.select(docs[id_col].alias("doc_id"), docs[source_col].cast("string").alias("source"),
-                       F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                       word_count(docs[text_col]).alias("size"),
                        F.xxhash64(docs[id_col], docs[text_col], F.lit(seed)).alias("key"))
 
 
@@ -124,7 +142,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     """
     sized = sized_documents(docs, id_col, text_col, source_col, seed).checkpoint()
     return (with_plan(sized, mixing_plan(sized, weights, share, most))
-            .select("doc_id", "size", "source_size", "target", copies(F.col("key")).alias("copies"))
+            .select("doc_id", "size", "source_size", "target", copies(F.col("key"), F.col("size")).alias("copies"))
             .withColumn("taken", F.col("size") * F.col("copies")))
 
 
@@ -133,6 +151,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     """The rows of ``docs`` that :func:`mix` takes, each as often as it takes them."""
     sized = sized_documents(docs, id_col, text_col, source_col, seed).select("source", "size", "key").checkpoint()
     rows = docs.select(F.struct("*").alias("row"), docs[source_col].cast("string").alias("source"),
-                       F.xxhash64(docs[id_col], docs[text_col], F.lit(seed)).alias("key"))
+                       word_count(docs[text_col]).alias("size"), F.xxhash64(docs[id_col], docs[text_col], F.lit(seed)).alias("key"))
     return (with_plan(rows, mixing_plan(sized, weights, share, most))
-            .select("row", F.explode(F.array_repeat(F.lit(1), copies(F.col("key")))).alias("copy")).select("row.*"))
+            .select("row", F.explode(F.array_repeat(F.lit(1), copies(F.col("key"), F.col("size")))).alias("copy")).select("row.*"))

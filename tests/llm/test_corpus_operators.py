@@ -156,6 +156,14 @@ def test_mix_meets_targets_and_repeats(docs, rows):
     assert repeated == +chosen
 
 
+def test_mix_fills_the_target_beside_a_very_long_document(spark):
+    texts = [(i, "word " * (20_000 if i == 0 else 200), "a") for i in range(81)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string").checkpoint()
+    for seed in range(4):
+        got = mixing.mix(docs, share=1 / 3, seed=seed).collect()
+        assert abs(sum(r.taken for r in got) - got[0].target) <= 200
+
+
 def test_targets_are_reshared_until_none_exceeds_its_limit(spark):
     sizes = {"a": 10, "b": 900, "c": 400, "d": 5, "é": 700, None: 300}
     table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")

@@ -29,3 +29,13 @@ General Public License as published by the Free Software Foundation, either vers
 option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
 without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
 }
+
+#: What tells a licence from similar ones: words that a notice must have.
+KEY_WORDS = {
+    "Apache-2.0 reference": "apache 2.0",
+    "MIT reference": "mit",
+    "GPL-3.0 reference": "general 3",
+    "CC-BY-NC-4.0 reference": "by-nc 4.0",
+    "Apache-2.0": "apache 2.0",
+    "GPL-3.0": "general 3",
+}

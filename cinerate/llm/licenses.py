@@ -3,7 +3,8 @@
 Words that occur once in a passage and once in the template are anchors. The longest run of
 anchors in the same order in both is kept, and the gaps between them are aligned in the same way.
 The share of the template's words that find a partner is its coverage. Only passages that hold
-enough of the template's words to reach the asked coverage at all are aligned.
+enough of the template's words to reach the asked coverage at all are aligned. The words that tell
+a licence from others, such as its name and version, must be among those that find a partner.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from cinerate.llm.license_texts import TEMPLATES
+from cinerate.llm.license_texts import KEY_WORDS, TEMPLATES
 from cinerate.llm.text import byte_texts, id_field, map_texts, words
 
 SLACK = 1.25
@@ -60,7 +61,8 @@ def align(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
     return sorted(result)
 
 
-def passages(tokens: list[bytes], template: list[bytes], kinds: set[bytes], coverage: float) -> Iterator[tuple[int, int, float]]:
+def passages(tokens: list[bytes], template: list[bytes], kinds: set[bytes], coverage: float,
+             keys: frozenset[bytes] = frozenset()) -> Iterator[tuple[int, int, float]]:
     """``(begin, finish, coverage)`` of the template's places in a text, left to right."""
     width, least = int(len(template) * SLACK) + 1, coverage * len(template)
     hits = np.fromiter(map(kinds.__contains__, tokens), np.int64, len(tokens))
@@ -71,10 +73,10 @@ def passages(tokens: list[bytes], template: list[bytes], kinds: set[bytes], cove
     while at < len(enough):
         begin = int(enough[at])
         pairs = align(tokens[begin:begin + width], template)
-        if len(pairs) >= least:
+        if len(pairs) >= least and keys <= {template[j] for _, j in pairs}:
             # A later start may fit better while it lies within the first words of this one.
             rivals = [(len(p), -s, s, p) for s in enough[at + 1:np.searchsorted(enough, begin + pairs[0][0] + 1 + width - len(template))].tolist()
-                      if len(p := align(tokens[s:s + width], template)) > len(pairs)]
+                      if len(p := align(tokens[s:s + width], template)) > len(pairs) and keys <= {template[j] for _, j in p}]
             if rivals:
                 _, _, begin, pairs = max(rivals)
             finish = begin + pairs[-1][0] + 1
@@ -84,28 +86,46 @@ def passages(tokens: list[bytes], template: list[bytes], kinds: set[bytes], cove
             at += 1
 
 
+def plain_words(text: bytes | None) -> list[bytes]:
+    """The words of a text without the punctuation around them."""
+    return [word.strip(b".,;:()\"'") for word in words(text)]
+
+
+def best_places(found: list[tuple[int, str, int, int, float]], sizes: Mapping[str, int]) -> list[tuple[int, str, int, int, float]]:
+    """Of notices that overlap in one text, the one with the most words aligned, then the most complete."""
+    kept: list[tuple[int, str, int, int, float]] = []
+    for place in sorted(found, key=lambda x: (-round(x[4] * sizes[x[1]]), -x[4])):
+        if all(place[3] <= other[2] or other[3] <= place[2] for other in kept):
+            kept.append(place)
+    return sorted(kept, key=lambda x: x[2])
+
+
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, coverage: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, license, begin, finish, coverage)`` for every notice found in ``docs``.
 
     ``begin`` and ``finish`` count words, the end exclusive; letters' case does not matter. A
-    notice is reported if at least ``coverage`` of its template's words align, once for each time a
-    text has it. Null and empty texts have none, and repeated rows each report their own.
+    notice is reported if at least ``coverage`` of its template's words align, its ``KEY_WORDS``
+    among them, once for each time a text has it; where several fit one place, the best. Null and empty texts have none, and repeated rows each report their own.
     """
-    known = [(name, words(text.encode())) for name, text in templates.items()]
+    known = [(name, plain_words(text.encode())) for name, text in templates.items()]
     schema = StructType([id_field(docs, id_col), StructField("license", StringType()), StructField("begin", LongType()),
                          StructField("finish", LongType()), StructField("coverage", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = [(name, template, set(template), coverage * len(template), Counter(template)) for name, template in known]
+        wanted = [(name, template, set(template), coverage * len(template), Counter(template),
+                   frozenset(words(KEY_WORDS.get(name, "").encode()))) for name, template in known]
+        sizes = {name: len(template) for name, template in known}
         for batch in batches:
             found = []
             for row, text in enumerate(byte_texts(batch)):
-                tokens = words(text)
+                tokens = plain_words(text)
                 present = set(tokens)
-                for name, template, kinds, least, times in wanted:
-                    if sum(times[w] for w in kinds & present) >= least:
-                        found += [(row, name, *place) for place in passages(tokens, template, kinds, coverage)]
+                places = []
+                for name, template, kinds, least, times, keys in wanted:
+                    if keys <= present and sum(times[w] for w in kinds & present) >= least:
+                        places += [(row, name, *place) for place in passages(tokens, template, kinds, coverage, keys)]
+                found += best_places(places, sizes)
             columns = list(zip(*found)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.string()),

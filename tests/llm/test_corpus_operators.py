@@ -250,6 +250,13 @@ def test_licenses(spark):
     assert (long.license, long.begin) == ("MIT", 5000) and 0.9 < long.coverage < 1
 
 
+def test_a_similar_licence_is_not_taken_for_another(spark):
+    texts = ["Released under the BSD License.", "Licensed under CC BY 4.0.", "This work is licensed under the GNU General Public License, version 2.",
+             licenses.TEMPLATES["GPL-3.0"].replace("version 3", "version 2"), licenses.TEMPLATES["Apache-2.0"], "Released under the MIT License, as is"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(4, "Apache-2.0"), (5, "MIT reference")]
+
+
 @pytest.mark.parametrize("part_bytes", [2 ** 25, 20_000])
 def test_likelihood(docs, rows, part_bytes):
     training = docs.where("doc_id % 3 > 0")

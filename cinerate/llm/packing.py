@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -20,69 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cinerate.llm.text import id_field, map_texts
-
-ROWS_AT_ONCE = 2_048
-REMEMBERED_WORDS = 600_000
-SEPARATOR = "\x00"
-
-
-class WordTokenizer:
-    """Token ids of whole texts, for a tokenizer whose tokens never span white space.
-
-    Each distinct word is encoded once and remembered, so common words cost a lookup. The
-    memory forgets all but the words in use when it holds ``REMEMBERED_WORDS``. Any other
-    tokenizer encodes every text as a whole.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        one, two = self.ids("a"), self.ids("b")
-        self.by_word = self.ids(" a \n b ") == one + two
-        self.separator = self.ids(SEPARATOR)
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words in one call, told apart by a separator that none of them may yield."""
-        joined = f" {SEPARATOR} ".join(words)
-        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        cuts = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else np.zeros(0)
-        if len(cuts) == len(words) - 1:
-            data, bounds = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
-            self.known.update((w, data[4 * a + 4:4 * b]) for w, a, b in zip(words, bounds, bounds[1:]))
-        else:
-            self.known.update((w, np.array(self.ids(w), "<u4").tobytes()) for w in words)
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers; none for a null text."""
-        texts = texts.fill_null("")
-        if not self.by_word:
-            return [np.array(self.ids(t), "<u4").tobytes() for t in texts.to_pylist()]
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in distinct if w in self.known}
-        if new := [w for w in distinct if w not in self.known]:
-            self.learn(new)
-        encoded = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
-        offsets = np.frombuffer(encoded.buffers()[1], np.int64)[:len(encoded) + 1]
-        ends = offsets[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
-        data = memoryview(encoded.buffers()[2] or b"")
-        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each Python worker, so its memory of words outlives a task."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
+from cinerate.llm.tokens import WordTokenizer, remembered, slices
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,11 +32,10 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, press = word_tokenizer(tokenizer), zstandard.ZstdCompressor(level=1)
+        encoder, press = remembered(WordTokenizer, tokenizer), zstandard.ZstdCompressor(level=1)
         partition, position = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in slices(batch):
                 ids = [b + end for b in encoder.encode(part.column("text"))]
                 counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 starts = position + np.cumsum(counts) - counts

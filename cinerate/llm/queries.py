@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerate.llm.alignment import align, rate_links
+from cinerate.llm.best_fit import pack_whole
 from cinerate.llm.exact_duplicates import duplicate_groups
+from cinerate.llm.hard_negatives import all_finite, mine_hard_negatives
 from cinerate.llm.language_id import identify_languages
 from cinerate.llm.language_model import score_texts
 from cinerate.llm.licenses import find_licenses
@@ -102,3 +105,29 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents, with its place and how much of it is there."""
     return find_licenses(documents(spark, root), coverage=0.8)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual the linked tokens are in all documents."""
+    aligned = align(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector and its best matches of the same label, the next best of other labels.
+
+    Labels of every seventh vector are moved on by one, as mislabelled rows would be; components are
+    rounded down to whole 256ths, so that scores are exact.
+    """
+    stored = spark.read.parquet(table_path(root, "embeddings")).where(all_finite("embedding"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = stored.select("vec_id", moved.alias("label"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def tightly_packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in sequences of 2,048 tokens that leave as little room as possible, with a checksum."""
+    pieces = pack_whole(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), window=2048, end_id=0)
+    return pieces.select("doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

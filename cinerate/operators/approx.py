@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.operators.explore import explode_genres
+from cinerate.operators.history import known_time
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -26,6 +27,23 @@ def approx_distinct_raters_per_genre(joined: DataFrame) -> DataFrame:
         F.count_distinct("user_id").cast("double").alias("n_users_est"))
 
 
+def monthly_raters(ratings: DataFrame, size: int = 14) -> DataFrame:
+    """``(month, raters)``: a sketch of the distinct users of each UTC month at known times.
+
+    A sketch takes at most 2^``size`` bytes however many ratings there are. Its estimates are off by
+    about 1% at the default size; small numbers are exact.
+    """
+    month = F.trunc(F.date_from_unix_date(F.expr("ts div 86400").cast("int")), "month")
+    return ratings.where(known_time()).groupBy(month.alias("month")).agg(F.hll_sketch_agg("user_id", size).alias("raters"))
+
+
+def distinct_raters_by_span(months: DataFrame) -> DataFrame:
+    """Estimated distinct users between any two months of :func:`monthly_raters`, read from the sketches alone."""
+    first, last = months.select(F.col("month").alias("first_month")), months.select(F.col("month").alias("last_month"))
+    within = first.join(months, F.col("month") >= F.col("first_month")).join(last, F.col("last_month") >= F.col("month"))
+    return within.groupBy("first_month", "last_month").agg(F.hll_sketch_estimate(F.hll_union_agg("raters")).cast("double").alias("n_users_est"))
+
+
 def approx_quantiles(values: DataFrame, col: str, qs: Sequence[float] = QUANTILES,
                      accuracy: int = 10000) -> DataFrame:
     """Greenwald-Khanna estimates of ``col`` at each quantile, one row per ``q``.

@@ -21,10 +21,14 @@ def deduplicate_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def clean_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Deduplicated ratings of known users and movies with a rating in 1..5."""
+    """Deduplicated ratings of known users and movies with a rating in 1..5.
+
+    Movies are checked first: rows then lie by user, and an aggregate per movie combines those of a
+    blockbuster before they meet in one task.
+    """
     out = deduplicate_ratings(ratings)
-    out = drop_orphans(out, users, "user_id")
     out = drop_orphans(out, movies, "movie_id")
+    out = drop_orphans(out, users, "user_id")
     return keep_in_range(out)
 
 

@@ -114,8 +114,9 @@ def feature_table(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     are never shuffled again to receive their group statistics.
     """
     rated = keep_in_range(deduplicate_ratings(ratings))
+    # Movies are checked first: rows then lie by user, so those of a blockbuster are combined before they meet.
     valid = drop_orphans(drop_orphans(rated.select("user_id", "movie_id", "rating"),
-                                      users, "user_id"), movies, "movie_id")
+                                      movies, "movie_id"), users, "user_id")
     user_stats = valid.groupBy("user_id").agg(
         F.avg("rating").alias("user_avg_rating"), F.count(F.lit(1)).cast("long").alias("user_rating_count"))
     movie_stats = valid.groupBy("movie_id").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerate.operators import approx, explore, features
+from cinerate.operators import approx, explore, features, intervals
 from cinerate.plans.inputs import joined, table
 
 
@@ -150,3 +150,8 @@ def client_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
 def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Per user and genre, the user's share of genre rows against the genre's overall share."""
     return explore.user_genre_affinity(joined(spark, root))
+
+
+def segment_rating_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating of each gender, age bracket, occupation and genre with its 95% confidence interval."""
+    return intervals.mean_intervals(intervals.by_segment(joined(spark, root)))

@@ -92,3 +92,6 @@ HIGH_RATING_CUTOFF = 4
 REFERENCE_YEAR = 2000
 RATING_MIN, RATING_MAX = 1, 5
 UNKNOWN_TEXT = "Unknown"
+
+# Earlier rating times, in epoch seconds, are placeholders: the first year after 1970-01-01.
+KNOWN_TIME_FROM = 31_536_000

@@ -77,3 +77,16 @@ def test_no_task_gets_all_ratings_of_the_blockbuster(spark, small):
             assert any("_part" in line for line in plan.splitlines() if "Exchange hashpartitioning(movie_id" in line)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_blockbuster_ratings_are_combined_before_they_meet(spark, small):
+    # The per-movie sums need a shuffle of their own, after rows were combined within each task.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for fn in (modeling.build_feature_table, evaluation.apply_threshold):
+            lines = physical(fn(spark, small)).splitlines()
+            final = [n for n, line in enumerate(lines) if "Aggregate(keys=[movie_id" in line and "partial_" not in line]
+            assert final and all("Exchange hashpartitioning(movie_id" in "".join(lines[n + 1:n + 3]) for n in final)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -1,8 +1,8 @@
 """Named queries over the model table: features, correlations, split, training and tuning.
 
 Queries that fit models persist the training rows first and release them when done. Fitted
-models and scored test rows are written under the job's folder in the cluster's checkpoint
-location (:func:`cinerate.session.work_dir`) when ``save`` is requested.
+models and scored test rows are saved in the new folder ``out``; without one they go under the
+job's folder in the cluster's checkpoint location (:func:`cinerate.session.work_dir`).
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerate.operators import evaluate, model, quality, stats
+from cinerate.operators import evaluate, history, model, quality, stats
+from cinerate.operators.calibrate import calibration_error, fit_calibration
 from cinerate.operators.features import build_features, build_row_features, drop_features, genre_flag_columns
 from cinerate.operators.model import add_split, model_rows, persist
-from cinerate.plans.inputs import features, features_with_split, joined
+from cinerate.operators.joins import join_spread
+from cinerate.plans.inputs import features, features_with_split, joined, sources
 from cinerate.schemas import DERIVED_COLUMNS, JOINED_COLUMNS, LABEL, MODEL_INPUTS
 from cinerate.session import work_dir
 
@@ -141,12 +143,11 @@ def fit_and_evaluate(train: DataFrame, test: DataFrame, save_to: str | None = No
     return _quality_row(scored, n_train), scored
 
 
-def train_high_rating_classifier(spark: SparkSession, root: str, save: bool = False) -> DataFrame:
+def train_high_rating_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit the unpenalised classifier on training rows and report its test quality."""
     table = _model_table(spark, root)
     try:
-        out = work_dir(spark, "train_high_rating_classifier") if save else None
-        row, _ = fit_and_evaluate(*_split(table), save_to=out)
+        row, _ = fit_and_evaluate(*_split(table), save_to=out or work_dir(spark, "train_high_rating_classifier"))
         return row
     finally:
         table.unpersist()
@@ -164,21 +165,15 @@ def score_test_ratings(spark: SparkSession, root: str) -> DataFrame:
                                             "prediction")
 
 
-def _tune(spark: SparkSession, root: str, save: bool = False):
+def tune_high_rating_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Mean three-fold AUC-PR of each grid point; the best is marked, refitted and saved to ``{out}/model``."""
     train, _ = _sides(spark, root)
     fit_rows = persist(model_rows(train).select(*MODEL_COLUMNS))
     try:
         best, grid = model.tune_classifier(fit_rows)
     finally:
         fit_rows.unpersist()
-    if save:
-        best.save(work_dir(spark, "tune_high_rating_classifier") + "/model")
-    return best, grid
-
-
-def tune_high_rating_classifier(spark: SparkSession, root: str, save: bool = False) -> DataFrame:
-    """Mean three-fold AUC-PR of each grid point; the best is marked and refitted."""
-    _, grid = _tune(spark, root, save)
+    best.save(f"{out or work_dir(spark, 'tune_high_rating_classifier')}/model")
     return spark.createDataFrame(
         grid, "reg_param double, elastic_net_param double, mean_auc_pr double, is_best boolean")
 
@@ -306,11 +301,11 @@ def choose_fitted_threshold(spark: SparkSession, root: str, out: str | None = No
         chosen = F.lit(evaluate.best_threshold(sweep).first()["threshold"]).alias("threshold")
         final = evaluate.apply_threshold(scored, chosen, "prob_positive")
         row = _quality_row(final, fit_rows.count()).select(chosen, *METRICS)
-        if out:
-            best.save(f"{out}/model")
-            row.write.parquet(f"{out}/threshold")
-            sweep.write.parquet(f"{out}/sweep")
-            final.write.parquet(f"{out}/scored")
+        out = out or work_dir(spark, "choose_fitted_threshold")
+        best.save(f"{out}/model")
+        row.write.parquet(f"{out}/threshold")
+        sweep.write.parquet(f"{out}/sweep")
+        final.write.parquet(f"{out}/scored")
         scored.unpersist()
         return row
     finally:
@@ -351,3 +346,68 @@ def compare_feature_sets(spark: SparkSession, root: str) -> DataFrame:
         return result
     finally:
         table.unpersist()
+
+
+def calibrate_high_rating_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Calibration and test rows with the classifier's probability before and after calibration.
+
+    The classifier learns from two folds of the training rows, its calibration from the third. A new
+    folder ``out`` receives both models, all rows, and the calibration error on test rows before and after.
+    """
+    out = out or work_dir(spark, "calibrate_high_rating_classifier")
+    table = _model_table(spark, root)
+    try:
+        train, test = _split(table)
+        fitted = model.fit_classifier(train.where("fold <> 0"))
+        held_back = train.where("fold = 0").withColumn("side", F.lit("calibration"))
+        scored = persist(model.score(fitted, held_back.unionByName(test.withColumn("side", F.lit("test"))))
+                         .select("user_id", "movie_id", "side", LABEL, "prob_positive"))
+        calibration = fit_calibration(scored.where("side = 'calibration'"))
+        calibration.transform(scored).write.parquet(f"{out}/scored")
+        scored.unpersist()
+        fitted.save(f"{out}/model")
+        calibration.save(f"{out}/calibration")
+    finally:
+        table.unpersist()
+    rows = spark.read.parquet(f"{out}/scored")
+    before, after = (calibration_error(rows.where("side = 'test'"), c).withColumn("probability", F.lit(c)) for c in ("prob_positive", "prob_calibrated"))
+    before.unionByName(after).write.parquet(f"{out}/calibration_error")
+    return rows
+
+
+#: What is known of a rating's user and movie at its time, and of themselves.
+KNOWN_BEFORE = ["age", "occupation", "gender_encoded", "num_genres", "release_year", "movie_age",
+                "user_n_before", "user_avg_before", "movie_n_before", "movie_avg_before"]
+
+
+def backtest_high_rating_classifier(spark: SparkSession, root: str, years: range = range(2020, 2025), out: str | None = None) -> DataFrame:
+    """Test quality on each year's ratings of a classifier fitted on all ratings before that year.
+
+    Only what was known at a rating's time is an input. A user or movie without earlier ratings gets the
+    mean of the fitting rows. A new folder ``out`` receives each year's scored test rows.
+    """
+    out = out or work_dir(spark, "backtest_high_rating_classifier")
+    ratings, users, movies = sources(spark, root)
+    known = history.features_as_of(history.timed_ratings(ratings, users, movies))
+    rows = build_row_features(quality.fill_unknown(join_spread(known, movies, "movie_id").join(users, "user_id")))
+    year = F.year(F.date_from_unix_date(F.expr("ts div 86400").cast("int")))
+    table = persist(rows.select("user_id", "movie_id", "ts", "rating", year.alias("year"), LABEL, *KNOWN_BEFORE))
+    result = []
+    try:
+        for test_year in years:
+            earlier = table.where(F.col("year") < test_year)
+            mean = earlier.agg(F.avg("rating")).first()[0]
+            if mean is None:
+                continue
+            fit_rows, test = (model_rows(part.fillna(mean, ["user_avg_before", "movie_avg_before"]), KNOWN_BEFORE)
+                              for part in (earlier, table.where(F.col("year") == test_year)))
+            n_train = fit_rows.count()
+            if n_train and not test.isEmpty():
+                path = f"{out}/scored/test_year={test_year}"
+                model.score(model.fit_classifier(fit_rows, KNOWN_BEFORE), test, KNOWN_BEFORE).select(
+                    "user_id", "movie_id", "ts", LABEL, "prob_positive", "prediction").write.parquet(path)
+                result.append((test_year, *_quality_row(spark.read.parquet(path), n_train).first()))
+    finally:
+        table.unpersist()
+    return spark.createDataFrame(result, "test_year int, n_train bigint, n_test bigint, accuracy double, weighted_precision double, "
+                                         "weighted_recall double, weighted_f1 double, auc_pr double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 from collections import defaultdict
 
 import pytest
@@ -11,6 +13,8 @@ from cinerate.operators import recommend
 from cinerate.plans import catalogue, ingest, streams
 from cinerate.plans.inputs import joined, table
 from cinerate.operators.model import add_split
+from cinerate.operators import tastes
+from cinerate.sources.tables import read_current
 
 
 def test_recommendations_match_scoring_every_pair(spark):
@@ -40,7 +44,7 @@ def test_predictions_beat_the_movie_means(spark, small, tmp_path):
     got = catalogue.predict_star_ratings(spark, small, out=str(tmp_path)).collect()
     assert len(got) == add_split(joined(spark, small)).where("split = 'test'").count()
     assert all(1 <= r.predicted_rating <= 5 for r in got)
-    error = spark.read.parquet(f"{tmp_path}/test_error").first()
+    error = read_current(spark, f"{tmp_path}/test_error").first()
     assert error.model_error < error.movie_mean_error
 
 
@@ -61,4 +65,56 @@ def test_refreshed_table_takes_the_latest_rating_or_event(spark, request, datase
                 if u in users and m in movies and stars is not None and 1 <= stars <= 5}
     got = catalogue.refresh_analysis_table(spark, root, out=str(tmp_path)).collect()
     assert {(r.user_id, r.movie_id, r.rating, r.title) for r in got} == expected and len(got) == len(expected)
-    assert spark.read.parquet(f"{tmp_path}/analysis").count() == len(got)
+    # A run that stopped after the deliveries, or ended, is repeated with the same folder.
+    again = catalogue.refresh_analysis_table(spark, root, out=str(tmp_path))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, got))
+
+
+def test_saved_effects_give_the_recommended_ratings(spark, small, tmp_path):
+    got = catalogue.recommend_movies(spark, small, out=str(tmp_path)).collect()
+    users, movies = (dict(map(tuple, read_current(spark, f"{tmp_path}/{side}_effects").collect())) for side in ("user", "movie"))
+    means = {round(r.predicted_rating - users[r.user_id] - movies[r.movie_id], 6) for r in got}
+    assert len(means) == 1 and 1 < means.pop() < 5
+
+
+def test_merged_films_are_written_with_their_ratings(spark, odd, tmp_path):
+    got = catalogue.merge_duplicate_movies(spark, odd, out=str(tmp_path))
+    films = dict(map(tuple, read_current(spark, f"{tmp_path}/film_ids").collect()))
+    assert set(films) == {r.movie_id for r in table(spark, odd, "movies").collect()} and set(films.values()) == {r.movie_id for r in got.collect()}
+    assert read_current(spark, f"{tmp_path}/ratings").count() == got.agg(F.sum("n_ratings")).first()[0]
+
+
+def test_rules_match_counting_every_set(spark):
+    rows = [(u, m, 5 if (u * m + u) % 3 else 2, ["A|B", "B", "C|A|A", "", "D|B"][m % 5]) for u in range(40) for m in range(8) if (u + m * m) % 4]
+    joined_rows = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, genres string")
+    baskets = {"movie": defaultdict(set), "genre": defaultdict(set)}
+    for u, m, stars, genres in rows:
+        if stars >= 4:
+            baskets["movie"][u].add(str(m))
+            baskets["genre"][u].update(genres.split("|"))
+    wanted = {}
+    for kind, users in baskets.items():
+        items = sorted(set().union(*users.values()))
+        share = {s: sum(s <= b for b in users.values()) / len(users)
+                 for n in range(1, len(items) + 1) for s in map(frozenset, itertools.combinations(items, n))}
+        for s, support in share.items():
+            for last in s if len(s) > 1 and support >= 0.1 else ():
+                if support / share[s - {last}] >= 0.5:
+                    confidence = support / share[s - {last}]
+                    wanted[kind, "|".join(sorted(s - {last})), last] = pytest.approx((support, confidence, confidence / share[frozenset([last])]))
+    got = {tuple(r[:3]): tuple(r[3:]) for r in tastes.liked_together(joined_rows, support=0.1).collect()}
+    assert got == wanted and len(got) > 20
+
+
+def test_planted_taste_groups_are_found(spark):
+    pick = random.Random(6)
+    usual = {0: ["Action", "Action|War", "War"], 1: ["Comedy", "Comedy|Romance", "Romance"], 2: ["Horror", "Thriller", "unlisted"]}
+    planted = {u: 0 if u >= 90 else u % 3 for u in range(110)}
+    rows = [(u, n, 1 + n % 5, pick.choice(usual[g])) for u, g in planted.items() for n in range(20)]
+    found = tastes.taste_groups(spark.createDataFrame([*rows, (999, 1, 5, "unlisted")], "user_id long, movie_id long, rating int, genres string"))
+    groups = defaultdict(set)
+    for r in found.users.collect():
+        groups[r.group_id].add(r.user_id)
+    wanted = [{u for u, g in planted.items() if g == kind} for kind in range(3)]
+    assert groups[1] == wanted[0] and set(map(frozenset, groups.values())) == set(map(frozenset, wanted)) and set(groups) == {1, 2, 3}
+    assert found.fits.orderBy(F.desc("mean_silhouette")).first().n_groups == 3 and found.groups.agg(F.sum("n_users")).first()[0] == 110

@@ -30,12 +30,54 @@ option) any later version. This program is distributed in the hope that it will
 without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
 }
 
+BSD_THIRD_CLAUSE = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission."""
+GPL, GPL_REFERENCE = TEMPLATES["GPL-3.0"], TEMPLATES["GPL-3.0 reference"]
+TEMPLATES |= {
+    "BSD-3-Clause": TEMPLATES["BSD-2-Clause"] + BSD_THIRD_CLAUSE,
+    "GPL-2.0": GPL.replace("version 3", "version 2"),
+    "LGPL-3.0": GPL.replace("General", "Lesser General"),
+    "LGPL-2.1": GPL.replace("General", "Lesser General").replace("version 3", "version 2.1").replace("program", "library"),
+    "AGPL-3.0": GPL.replace("General", "Affero General"),
+    "GPL-2.0 reference": GPL_REFERENCE.replace("version 3", "version 2"),
+    "LGPL-3.0 reference": GPL_REFERENCE.replace("General", "Lesser General"),
+    "LGPL-2.1 reference": GPL_REFERENCE.replace("General", "Lesser General").replace("version 3", "version 2.1"),
+    "AGPL-3.0 reference": GPL_REFERENCE.replace("General", "Affero General"),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "MPL-2.0 reference": "Mozilla Public License Version 2.0",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means.""",
+    "CC0-1.0 reference": "Licensed under CC0 1.0.",
+}
+
 #: What tells a licence from similar ones: words that a notice must have.
 KEY_WORDS = {
+    "Apache-2.0": "apache 2.0",
     "Apache-2.0 reference": "apache 2.0",
     "MIT reference": "mit",
-    "GPL-3.0 reference": "general 3",
-    "CC-BY-NC-4.0 reference": "by-nc 4.0",
-    "Apache-2.0": "apache 2.0",
+    "BSD-3-Clause": "endorse",
     "GPL-3.0": "general 3",
+    "GPL-3.0 reference": "general 3",
+    "GPL-2.0": "general 2",
+    "GPL-2.0 reference": "general 2",
+    "LGPL-3.0": "lesser 3",
+    "LGPL-3.0 reference": "lesser 3",
+    "LGPL-2.1": "lesser 2.1",
+    "LGPL-2.1 reference": "lesser 2.1",
+    "AGPL-3.0": "affero 3",
+    "AGPL-3.0 reference": "affero 3",
+    "MPL-2.0": "mozilla 2.0",
+    "MPL-2.0 reference": "mozilla 2.0",
+    "Unlicense": "unencumbered",
+    "CC0-1.0 reference": "cc0 1.0",
 }
+
+#: The Creative Commons family, in short and by its full name.
+for short, full in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    name = f"CC-{short}-4.0"
+    TEMPLATES |= {f"{name} reference": f"Licensed under CC {short} 4.0.",
+                  name: f"This work is licensed under a Creative Commons {full} 4.0 International License."}
+    KEY_WORDS |= {f"{name} reference": f"{short} 4.0".lower(), name: f"{full} 4.0".lower()}

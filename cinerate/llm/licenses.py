@@ -22,6 +22,8 @@ from cinerate.llm.license_texts import KEY_WORDS, TEMPLATES
 from cinerate.llm.text import byte_texts, id_field, map_texts, words
 
 SLACK = 1.25
+#: Notices of at least so many words are also found with long passages in between.
+WHOLE_NOTICE = 20
 
 
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -86,6 +88,19 @@ def passages(tokens: list[bytes], template: list[bytes], kinds: set[bytes], cove
             at += 1
 
 
+def interrupted(tokens: list[bytes], template: list[bytes], coverage: float, keys: frozenset[bytes]) -> Iterator[tuple[int, int, float]]:
+    """The one place of a template that other text of any length interrupts, from an alignment with the whole text.
+
+    Stray words far from the rest, which any long text has, don't count: a notice is made of runs of
+    three or more neighbouring words.
+    """
+    aligned = np.array(align(tokens, template), np.int64).reshape(-1, 2)
+    runs = np.split(aligned, np.flatnonzero(np.any(np.diff(aligned, axis=0) != 1, axis=1)) + 1)
+    pairs = [tuple(pair) for run in runs if len(run) >= 3 for pair in run.tolist()]
+    if len(pairs) >= coverage * len(template) and keys <= {template[j] for _, j in pairs}:
+        yield pairs[0][0], pairs[-1][0] + 1, len(pairs) / len(template)
+
+
 def plain_words(text: bytes | None) -> list[bytes]:
     """The words of a text without the punctuation around them."""
     return [word.strip(b".,;:()\"'") for word in words(text)]
@@ -106,7 +121,9 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cov
 
     ``begin`` and ``finish`` count words, the end exclusive; letters' case does not matter. A
     notice is reported if at least ``coverage`` of its template's words align, its ``KEY_WORDS``
-    among them, once for each time a text has it; where several fit one place, the best. Null and empty texts have none, and repeated rows each report their own.
+    among them, once for each time a text has it; where several fit one place, the best. A long notice
+    that a text has only with other text in between is found once. Null and empty texts have none, and
+    repeated rows each report their own.
     """
     known = [(name, plain_words(text.encode())) for name, text in templates.items()]
     schema = StructType([id_field(docs, id_col), StructField("license", StringType()), StructField("begin", LongType()),
@@ -124,7 +141,10 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cov
                 places = []
                 for name, template, kinds, least, times, keys in wanted:
                     if keys <= present and sum(times[w] for w in kinds & present) >= least:
-                        places += [(row, name, *place) for place in passages(tokens, template, kinds, coverage, keys)]
+                        own = list(passages(tokens, template, kinds, coverage, keys))
+                        if not own and len(template) >= WHOLE_NOTICE:
+                            own = interrupted(tokens, template, coverage, keys)
+                        places += [(row, name, *place) for place in own]
                 found += best_places(places, sizes)
             columns = list(zip(*found)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(

@@ -250,11 +250,40 @@ def test_licenses(spark):
     assert (long.license, long.begin) == ("MIT", 5000) and 0.9 < long.coverage < 1
 
 
-def test_a_similar_licence_is_not_taken_for_another(spark):
-    texts = ["Released under the BSD License.", "Licensed under CC BY 4.0.", "This work is licensed under the GNU General Public License, version 2.",
-             licenses.TEMPLATES["GPL-3.0"].replace("version 3", "version 2"), licenses.TEMPLATES["Apache-2.0"], "Released under the MIT License, as is"]
+def found_licenses(spark, texts: list[str]) -> list[tuple[int, str]]:
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.license) for r in found) == [(4, "Apache-2.0"), (5, "MIT reference")]
+    return sorted((r.doc_id, r.license) for r in found)
+
+
+def test_a_similar_licence_is_not_taken_for_another(spark):
+    texts = {"Released under the BSD License.": None, "Licensed under CC BY 4.0.": "CC-BY-4.0 reference",
+             "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 reference",
+             "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0 reference",
+             "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0 reference", "Mozilla Public License Version 2.0": "MPL-2.0 reference",
+             "Released under the MIT License, as is": "MIT reference"}
+    texts |= {text: name for name, text in licenses.TEMPLATES.items()}
+    wanted = [(n, name) for n, name in enumerate(texts.values()) if name]
+    assert found_licenses(spark, list(texts)) == wanted
+
+
+def test_a_notice_is_found_however_much_text_interrupts_it(spark):
+    notice = licenses.TEMPLATES["MIT"].split()
+    texts = [" ".join(["the software is here", *notice[:at], *["and so on to the end of the line"] * n, *notice[at:], "of the end"]) for at, n in ((60, 8), (60, 30), (20, 900))]
+    texts += [" ".join(sorted(notice)), " ".join(notice[:70] + notice[::-1])]
+    assert found_licenses(spark, texts) == [(0, "MIT"), (1, "MIT"), (2, "MIT")]
+
+
+def test_alignment_is_almost_as_long_as_the_longest_common_subsequence():
+    pick = random.Random(8)
+    for name in ("MIT", "Apache-2.0", "BSD-3-Clause"):
+        template = licenses.plain_words(licenses.TEMPLATES[name].encode())
+        text = [w for word in template for w in ([word] if pick.random() > 0.1 else [b"other", word][:pick.randrange(3)])]
+        row = [0] * (len(template) + 1)
+        for word in text:
+            old, row = row, [0]
+            for j, other in enumerate(template):
+                row.append(old[j] + 1 if word == other else max(row[j], old[j + 1]))
+        assert 0.97 * row[-1] <= len(licenses.align(text, template)) <= row[-1]
 
 
 @pytest.mark.parametrize("part_bytes", [2 ** 25, 20_000])

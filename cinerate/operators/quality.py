@@ -78,8 +78,7 @@ def domain_values(df: DataFrame, col: str, allowed: DataFrame | Iterable | None
     if isinstance(allowed, DataFrame):
         codes = (allowed.select(F.col(allowed_col or col).alias(col)).distinct()
                  .withColumn("_valid", F.lit(True)))
-        # Code tables are tiny and fixed: broadcasting them never grows with the data.
-        out = counts.join(F.broadcast(codes), col, "left")
+        out = counts.join(codes, col, "left")
         valid = F.coalesce(F.col("_valid"), F.lit(False))
     else:
         out = counts

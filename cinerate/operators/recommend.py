@@ -12,9 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerate.functions.columns import primary_genre
 from cinerate.operators.joins import join_spread
 
-MOVIE_PRIOR, USER_PRIOR = 10.0, 5.0
+MOVIE_PRIOR, USER_PRIOR, TASTE_PRIOR = 10.0, 5.0, 5.0
+SHELVES = 32
 
 
 class StarModel(NamedTuple):
@@ -63,27 +65,101 @@ def number_rows(df: DataFrame, *order: Column) -> DataFrame:
             .withColumn("place", F.col("_before") + F.col("_within")).drop("_range", "_before", "_within"))
 
 
+def first_unseen(wanted: DataFrame, ranked: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` movies of a shelf that a user has not seen, for each ``(user_id, shelf)`` in ``wanted``.
+
+    ``ranked`` holds every movie once, with its ``shelf`` (a number below ``SHELVES``) and its ``place``, counted on
+    from shelf to shelf. A user's n-th unseen movie stands n places into the shelf, plus the number of
+    seen ones before it; no user is ever paired with all movies. Returns the columns of both and ``rank``.
+    """
+    ends = F.broadcast(ranked.groupBy("shelf").agg(F.min("place").alias("_first"), F.max("place").alias("_last")))
+    places = join_spread(seen.select("user_id", "movie_id").distinct(), ranked.select("movie_id", "shelf", "place"), "movie_id")
+    nth_seen = F.row_number().over(Window.partitionBy("user_id", "shelf").orderBy("place"))
+    skipped = (places.join(ends, "shelf").withColumn("unseen", F.col("place") - F.col("_first") + 1 - nth_seen)
+               .where(F.col("unseen") < k).groupBy("user_id", "shelf")
+               .agg(*[F.count_if(F.col("unseen") < n).alias(f"_{n}") for n in range(1, k + 1)]))
+    spots = F.inline(F.array(*[F.struct(F.lit(n).alias("rank"), (F.col("_first") + n - 1 + F.coalesce(f"_{n}", F.lit(0))).alias("place"))
+                               for n in range(1, k + 1)]))
+    found = wanted.join(skipped, ["user_id", "shelf"], "left").join(ends, "shelf").select(*wanted.columns, "_last", spots)
+    return join_spread(found.where("place <= _last").drop("_last"), ranked.drop("shelf"), "place")
+
+
 def recommend(model: StarModel, seen: DataFrame, k: int = 10) -> DataFrame:
     """``(user_id, rank, movie_id, predicted_rating)``: each user's ``k`` best movies not in ``seen``.
 
     All users order the movies alike, since their own effect moves every prediction by the same
-    amount. So the movies are ranked once, and a user's n-th unseen movie stands at place n plus
-    the number of seen ones before it; no user is ever paired with all movies. Equal predictions
-    rank by the lower movie id.
+    amount. So all movies share one shelf. Equal predictions rank by the lower movie id.
     """
-    ranked = number_rows(model.movies, F.desc("movie_effect"), F.asc("movie_id")).checkpoint()
-    places = join_spread(seen.select("user_id", "movie_id").distinct(), ranked.select("movie_id", "place"), "movie_id")
-    unseen_before = F.col("place") - F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    skipped = (places.withColumn("unseen", unseen_before).where(F.col("unseen") < k).groupBy("user_id")
-               .agg(*[F.count_if(F.col("unseen") < n).alias(f"_{n}") for n in range(1, k + 1)]))
-    none = F.lit(0).cast("long")
-    wanted = (model.users.join(skipped, "user_id", "left")
-              .select("user_id", "user_effect", F.inline(F.array(*[
-                  F.struct(F.lit(n).alias("rank"), (n + F.coalesce(f"_{n}", none)).alias("place")) for n in range(1, k + 1)]))))
-    return join_spread(wanted, ranked, "place").select(
+    shelf = F.lit(0).alias("shelf")
+    ranked = number_rows(model.movies.select("*", shelf), F.desc("movie_effect"), F.asc("movie_id")).checkpoint()
+    return first_unseen(model.users.select("*", shelf), ranked, seen, k).select(
         "user_id", "rank", "movie_id", (model.mean + F.col("movie_effect") + F.col("user_effect")).alias("predicted_rating"))
 
 
+def genre_shelves(movies: DataFrame) -> DataFrame:
+    """``(movie_id, shelf)``: a number for each of the most common primary genres, and one for all others."""
+    named = movies.select("movie_id", primary_genre().alias("genre"))
+    common = named.groupBy("genre").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "genre").limit(SHELVES - 1)
+    numbered = common.select("genre", (F.row_number().over(Window.orderBy(F.desc("n"), "genre")) - 1).alias("shelf"))
+    return named.join(F.broadcast(numbered), "genre", "left").select("movie_id", F.coalesce("shelf", F.lit(SHELVES - 1)).alias("shelf"))
+
+
+def recommend_by_taste(ratings: DataFrame, movies: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """``(user_id, rank, movie_id, predicted_rating)``: the ``k`` best movies for each of ``users`` not in ``ratings``.
+
+    To the additive model comes a taste: how far a user rates a genre above what the model explains.
+    Within a genre all users order the movies alike, so each user's best of every genre are
+    found by place, and only these few are compared.
+    """
+    model, shelves = fit_stars(ratings), genre_shelves(movies)
+    shelved = model.movies.join(shelves, "movie_id").checkpoint()
+    rated = join_spread(ratings.select("user_id", "movie_id", "rating"), shelved, "movie_id").join(model.users, "user_id")
+    rest = F.col("rating") - model.mean - F.col("movie_effect") - F.col("user_effect")
+    tastes = rated.groupBy("user_id", "shelf").agg(F.round(F.sum(rest) / (F.count(rest) + TASTE_PRIOR), 6).alias("taste"))
+    wanted = (users.select("user_id").join(model.users, "user_id")
+              .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(SHELVES - 1)))).join(tastes, ["user_id", "shelf"], "left"))
+    ranked = number_rows(shelved, F.asc("shelf"), F.desc("movie_effect"), F.asc("movie_id")).checkpoint()
+    stars = F.round(model.mean + F.col("movie_effect") + F.col("user_effect") + F.coalesce("taste", F.lit(0.0)), 6)
+    best = first_unseen(wanted, ranked, ratings, k).select("user_id", "movie_id", stars.alias("predicted_rating"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("predicted_rating"), "movie_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "predicted_rating")
+
+
+def recommend_popular(ratings: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """``(user_id, rank, movie_id)``: the ``k`` most rated movies that each of ``users`` has not rated."""
+    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).withColumn("shelf", F.lit(0))
+    ranked = number_rows(counts, F.desc("n"), F.asc("movie_id")).checkpoint()
+    return first_unseen(users.select("user_id", F.lit(0).alias("shelf")), ranked, ratings, k).select("user_id", "rank", "movie_id")
+
+
+class Judged(NamedTuple):
+    """Every list with its hits marked, and one row of measures per method."""
+
+    lists: DataFrame
+    measures: DataFrame
+
+
+def judge_recommendations(train: DataFrame, test: DataFrame, movies: DataFrame, k: int = 10, liked: int = 4) -> Judged:
+    """Lists learnt from ``train``, held against the movies that users turned out to like in ``test``.
+
+    Judged are users with a rating in ``train`` and a liked movie in ``test``. An empty list counts as no hit.
+    """
+    hits = test.where(F.col("rating") >= liked).select("user_id", "movie_id", F.lit(True).alias("hit"))
+    users = (hits.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_liked"))
+             .join(train.select("user_id").distinct(), "user_id", "left_semi").checkpoint())
+    columns = ["method", "user_id", "rank", "movie_id"]
+    lists = (recommend_by_taste(train, movies, users, k).withColumn("method", F.lit("model")).select(*columns)
+             .unionByName(recommend_popular(train, users, k).withColumn("method", F.lit("popular")).select(*columns)))
+    lists = (lists.join(hits, ["user_id", "movie_id"], "left")
+             .select(*columns, F.coalesce("hit", F.lit(False)).alias("hit")).checkpoint())
+    per_list = lists.groupBy("method", "user_id").agg(F.count(F.lit(1)).alias("n_listed"), F.count_if("hit").alias("n_hits"))
+    every = users.withColumn("method", F.explode(F.array(F.lit("model"), F.lit("popular")))).join(per_list, ["method", "user_id"], "left")
+    n_hits = F.coalesce("n_hits", F.lit(0))
+    return Judged(lists, every.groupBy("method").agg(
+        F.count(F.lit(1)).alias("n_users"), F.avg((n_hits > 0).cast("int")).alias("hit_rate"),
+        F.avg(n_hits / F.coalesce("n_listed", F.lit(1))).alias("precision"), F.avg(n_hits / F.col("n_liked")).alias("recall")))
+
+
 def similar_movies(ratings: DataFrame, k: int = 10, liked: int = 4) -> DataFrame:
     """For each movie the ``k`` others whose fans overlap most with its own.
 

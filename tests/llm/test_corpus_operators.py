@@ -164,6 +164,19 @@ def test_mix_fills_the_target_beside_a_very_long_document(spark):
         assert abs(sum(r.taken for r in got) - got[0].target) <= 200
 
 
+def test_longer_documents_are_taken_more_often(spark):
+    docs = spark.createDataFrame([(i, "word " * (400 if i % 5 == 0 else 25), "a") for i in range(3000)], "doc_id long, text string, source string").checkpoint()
+    for share, most, bias in ((0.5, 1.0, 0.25), (1.5, 2.0, 0.25), (1.5, 2.0, 1.0), (0.5, 1.0, 0.0)):
+        got = mixing.mix(docs, share=share, most=most, bias=bias).collect()
+        long, short = ([r.copies for r in got if r["size"] == size] for size in (400, 25))
+        # Sizes of 400 and 25 words lie four doublings apart.
+        plain = min(((abs(400 * 600 * min(most, c / 1000 * 2 ** (4 * bias)) + 25 * 2400 * min(most, c / 1000) - share * 300_000), c / 1000)
+                     for c in range(2001)))[1]
+        assert abs(sum(short) / len(short) - min(most, plain)) < 0.06
+        assert abs(sum(long) / len(long) - min(most, plain * 2 ** (4 * bias))) < 0.06
+        assert abs(sum(r.taken for r in got) - got[0].target) <= 25 and max(long + short) <= most
+
+
 def test_targets_are_reshared_until_none_exceeds_its_limit(spark):
     sizes = {"a": 10, "b": 900, "c": 400, "d": 5, "é": 700, None: 300}
     table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.llm.exact_duplicates import distinct_documents
-from cinerate.llm.language_id import UNKNOWN, identify_languages
+from cinerate.llm.language_id import identify_languages
 from cinerate.llm.mixing import mixed_documents
 from cinerate.llm.near_duplicates import near_duplicate_groups
 from cinerate.llm.packing import pack
@@ -19,10 +19,21 @@ from cinerate.llm.queries import documents, tokenizer_file
 from cinerate.session import work_dir
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language stay; null texts and those without any letter go."""
+#: Languages to train on. A document in any other language that the labels teach is left out.
+LANGUAGES = ("de", "en", "es", "fr")
+#: How clear the choice of language must be, from 0.5 (any choice) to 1. Short texts rarely reach 0.9.
+LEAST_SCORE = 0.5
+
+
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] = LANGUAGES,
+                          least_score: float = LEAST_SCORE) -> DataFrame:
+    """Documents whose text is in one of ``languages`` stay; null texts and those without any letter go.
+
+    The text decides, not its label: the languages are learnt from the labels of all documents.
+    """
     rows = docs.select(F.struct("*").alias("doc_id"), docs["text"])
-    return identify_languages(rows, docs).where(F.col("lang_pred") != UNKNOWN).select("doc_id.*")
+    wanted = F.col("lang_pred").isin(*languages) & (F.col("score") >= least_score)
+    return identify_languages(rows, docs).where(wanted).select("doc_id.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +64,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_wanted_languages),
     ("exact duplicates", drop_exact_duplicates),
     ("near duplicates", drop_near_duplicates),
     ("source mix", mix_sources),

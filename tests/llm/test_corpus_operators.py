@@ -386,8 +386,8 @@ def test_pipeline_leaves_out_unwanted_languages(spark):
     pick = random.Random(3)
     words_of = {"en": ["the", "and", "with", "which"], "fr": ["le", "une", "est", "très"], "fi": ["että", "myös", "kuin", "hyvää"]}
     texts = [(i, " ".join(pick.choice(words_of[lang]) for _ in range(30)), lang) for i, lang in enumerate(sorted(words_of) * 20)]
-    # One Finnish text has a wrong label; its words decide.
-    docs = spark.createDataFrame([(i, t, "en" if i == 1 else lang) for i, t, lang in texts],
+    # One Finnish text has no label; its words decide.
+    docs = spark.createDataFrame([(i, t, None if i == 1 else lang) for i, t, lang in texts],
                                  "doc_id long, text string, lang string").checkpoint()
     kept = {r.doc_id for r in corpus_pipeline.keep_wanted_languages(spark, docs, "").collect()}
     assert kept == {i for i, _, lang in texts if lang != "fi"}

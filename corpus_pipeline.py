@@ -29,7 +29,7 @@ def keep_wanted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, lan
                           least_score: float = LEAST_SCORE) -> DataFrame:
     """Documents whose text is in one of ``languages`` stay; null texts and those without any letter go.
 
-    The text decides, not its label: the languages are learnt from the labels of all documents.
+    The languages are learnt from a sample of the labelled documents; one without a label is judged by its text.
     """
     rows = docs.select(F.struct("*").alias("doc_id"), docs["text"])
     wanted = F.col("lang_pred").isin(*languages) & (F.col("score") >= least_score)

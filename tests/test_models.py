@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cinerate.operators import approx, model
+from cinerate.operators import approx, evaluate, logistic, model
 from cinerate.plans import analysis, inputs, modeling
 from cinerate.schemas import LABEL, MODEL_INPUTS
 
@@ -61,6 +61,38 @@ def test_tuning_grid(spark, small):
     assert best.mean_auc_pr == max(r.mean_auc_pr for r in grid)
 
 
+def test_regressions_fitted_together_equal_those_fitted_alone(spark, small):
+    rows = model.persist(model.model_rows(inputs.features_with_split(spark, small)).where("split = 'train'").select(*MODEL_INPUTS, LABEL, "fold"))
+    points = [(0.0, 0.0), (0.01, 0.5), (0.1, 1.0), (0.1, 0.0)]
+    tasks = [logistic.Task(MODEL_INPUTS, 1, *point) for point in points]
+    together = logistic.judge_together(rows, logistic.fit_together(rows, tasks, LABEL), LABEL)
+    for (reg, mix), found in zip(points, together):
+        alone = model.fit_classifier(rows.where("fold <> 1"), reg_param=reg, elastic_net_param=mix)
+        scored = model.score(alone, rows.where("fold = 1"))
+        cells = evaluate.confusion_matrix(scored, LABEL, "prediction").first()
+        assert abs(found.tp - cells.tp) <= 2 and abs(found.tn - cells.tn) <= 2
+        assert found.tn + found.fp + found.fn + found.tp == sum(cells)
+        assert abs(found.area - evaluate.auc_pr(scored, LABEL, "prob_positive")) < 1e-4
+    rows.unpersist()
+
+
+def test_tuning_passes_over_the_rows_for_all_grid_points_at_once(spark, small):
+    """A grid of three folds needs about as many jobs as one fit, not one fit's jobs for each point and fold."""
+    rows = model.persist(model.model_rows(inputs.features_with_split(spark, small)).where("split = 'train'").select(*MODEL_INPUTS, LABEL, "fold"))
+    rows.count()
+    spark.sparkContext.setJobGroup("tuning", "tuning")
+    model.tune_classifier(rows)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("tuning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rows.unpersist()
+    assert 0 < len(jobs) < 120
+
+
+def test_area_counts_equal_scores_as_one_point():
+    area = logistic.area_in_range(np.array([0.9, 0.8, 0.8, 0.3]), np.array([1, 1, 0, 1]), np.ones(4), (0, 0), 3)
+    assert abs(area - (1 / 3 + (1 + 2 / 3) / 6 + (2 / 3 + 3 / 4) / 6)) < 1e-12
+
+
 def test_leak_free_cross_validation_covers_training_rows(spark, small):
     folds = modeling.leak_free_cross_validation(spark, small).orderBy("fold").collect()
     n_train = inputs.features_with_split(spark, small).filter(F.col("split") == "train")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cinerate.operators import evaluate, history, model, quality, stats
 from cinerate.operators.calibrate import calibration_error, fit_calibration
-from cinerate.operators.features import build_features, build_row_features, drop_features, genre_flag_columns
+from cinerate.operators.cleaning import clean_ratings
+from cinerate.operators.features import add_high_rating, build_features, build_row_features, drop_features, genre_flag_columns
 from cinerate.operators.model import add_split, model_rows, persist
 from cinerate.operators.joins import join_spread
 from cinerate.plans.inputs import features, features_with_split, joined, sources
@@ -195,7 +196,7 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     come from one confusion aggregate over the test rows.
     """
     table = _model_table(spark, root)
-    all_train, _ = _sides(spark, root)
+    all_train, _ = _split(add_split(add_high_rating(clean_ratings(*sources(spark, root)))))
     try:
         fit_rows, test = _split(table)
         untuned = model.fit_classifier(fit_rows)

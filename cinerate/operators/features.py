@@ -111,7 +111,8 @@ def feature_table(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     statistics are aggregated from the narrow clean ratings (key and stars only, after the
     same orphan and range checks) and attached to the rater and movie tables, which are
     dimension-sized joins. The fact rows then pass through the usual two star joins once; they
-    are never shuffled again to receive their group statistics.
+    are never shuffled again to receive their group statistics. What follows from the movie or the
+    user alone is worked out once for each, not for every rating.
     """
     rated = keep_in_range(deduplicate_ratings(ratings))
     # Movies are checked first: rows then lie by user, so those of a blockbuster are combined before they meet.
@@ -124,9 +125,9 @@ def feature_table(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     users_x = users.join(user_stats, "user_id", "inner")
     movies_x = movies.join(movie_stats, "movie_id", "inner")
     # A blockbuster's ratings are a tenth of all rows, so the movies are joined in parts.
-    joined = fill_unknown(join_spread(rated, movies_x, "movie_id").join(users_x, "user_id"))
-    out = build_row_features(joined, cutoff, reference_year)
-    return out.select(*JOINED_COLUMNS, *DERIVED_COLUMNS)
+    described = add_movie_age(add_release_year(add_num_genres(fill_unknown(movies_x))), reference_year)
+    joined = join_spread(rated, described, "movie_id").join(add_gender_encoded(users_x), "user_id")
+    return add_high_rating(joined, cutoff).select(*JOINED_COLUMNS, *DERIVED_COLUMNS)
 
 
 def drop_features(df: DataFrame) -> DataFrame:

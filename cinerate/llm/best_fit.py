@@ -2,8 +2,8 @@
 
 Each partition packs its own documents, largest first, each into the fullest sequence that still
 has room. Nearly full sequences are finished there and never move again. What is left is a few
-underfull sequences for each partition. Those of neighbouring partitions are then packed into each
-other as if they were documents, then those of neighbouring groups, and so on up a tree.
+underfull sequences for each partition. These are dealt out evenly and packed into each other as if
+they were documents.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from cinerate.llm.tokens import SpacedTokenizer, remembered, slices
 
 #: Tokens of unfinished sequences that a task keeps for its next documents, at most.
 KEPT_TOKENS = 1 << 23
-#: Underfull sequences that are packed together at once, at most.
+#: Underfull sequences that are packed together at once, about.
 MERGED_AT_ONCE = 20_000
 
 
@@ -104,41 +104,22 @@ def packed_locally(docs: DataFrame, tokenizer: str, window: int, end_id: int, sl
     return map_texts(docs, id_col, text_col, schema, run)
 
 
-def merged_bins(bins: DataFrame, window: int, slack: int, fan: int = 8) -> DataFrame:
+def merged_bins(bins: DataFrame, window: int) -> DataFrame:
     """``(bin, sequence_id, before)`` for underfull ``bins(bin, fill)``: where each one's content goes.
 
-    A sequence bears the number of its first bin. Each round packs the underfull sequences of up to
-    ``fan`` neighbouring groups together. It ends with one group, or when a group would hold more
-    than ``MERGED_AT_ONCE``: so many leave hardly any room unused, and no task ever gets them all.
+    A sequence bears the number of its first bin. Bins are dealt at random into groups of about
+    ``MERGED_AT_ONCE``, each of which is packed on its own: so many leave hardly any room unused.
     """
-    schema = "members array<long>, places array<long>, fill long, part long"
-
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.assign(first=group["members"].str[0]).sort_values("first", ignore_index=True)
-        own, offset = best_fit(group["fill"].to_numpy(), window)
-        group["own"], group["offset"] = own, offset
-        group["places"] = [np.asarray(p) + o for p, o in zip(group["places"], offset)]
-        together = group.sort_values(["own", "offset"], kind="stable").groupby("own")
-        joined = {name: [np.concatenate(lists.tolist()) for _, lists in together[name]] for name in ("members", "places")}
-        return pd.DataFrame(joined | {"fill": together["fill"].sum().to_numpy(), "part": together["part"].min().to_numpy()})
-
-    waiting = bins.select(F.array("bin").alias("members"), F.array(F.lit(0).cast("long")).alias("places"), "fill",
-                          F.shiftright("bin", 32).alias("part")).checkpoint()
-    finished = waiting.limit(0)
-    while True:
-        waiting = waiting.withColumn("part", F.floor(F.col("part") / fan))
-        groups, largest = waiting.groupBy("part").count().agg(F.count("*"), F.max("count")).first()
-        if not groups or largest > MERGED_AT_ONCE:
-            break
-        merged = waiting.groupBy("part").applyInPandas(merge, schema).checkpoint()
-        if groups == 1:
-            waiting = merged
-            break
-        finished = finished.unionByName(merged.where(F.col("fill") >= window - slack))
-        waiting = merged.where(F.col("fill") < window - slack)
-    return finished.unionByName(waiting).select(
-        F.col("members")[0].alias("sequence_id"), F.explode(F.arrays_zip(F.col("members").alias("bin"), F.col("places").alias("before"))).alias("at")
-    ).select("at.bin", "sequence_id", "at.before")
+        group = group.sort_values("bin", ignore_index=True)
+        own, before = best_fit(group["fill"].to_numpy(), window)
+        first = group["bin"].groupby(own).transform("min")
+        return pd.DataFrame({"bin": group["bin"], "sequence_id": first, "before": before})
+
+    waiting = bins.select("bin", "fill").checkpoint()
+    groups = F.lit(-(-waiting.count() // MERGED_AT_ONCE) or 1)
+    return (waiting.groupBy(F.pmod(F.xxhash64("bin"), groups).alias("part"))
+            .applyInPandas(merge, "bin long, sequence_id long, before long"))
 
 
 def pack_whole(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 0, slack: int = 8, id_col: str = "doc_id",
@@ -154,7 +135,7 @@ def pack_whole(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int
     """
     pieces = packed_locally(docs, tokenizer, window, end_id, slack, id_col, text_col).checkpoint()
     underfull = pieces.where("not full")
-    target = merged_bins(underfull.groupBy("bin").agg(F.sum("length").alias("fill")), window, slack)
+    target = merged_bins(underfull.groupBy("bin").agg(F.sum("length").alias("fill")), window)
     moved = underfull.join(target, "bin").withColumn("offset", F.col("offset") + F.col("before"))
     columns = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
     placed = pieces.where("full").withColumn("sequence_id", F.col("bin")).select(columns).unionByName(moved.select(columns))

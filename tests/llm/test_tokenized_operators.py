@@ -153,6 +153,15 @@ def test_best_fit_packing_round_trip(docs, documents, monkeypatch, merged_at_onc
     assert len(sequences) <= 1.1 * least + 1 or merged_at_once == 2
 
 
+def test_leftover_sequences_are_packed_together_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(best_fit, "MERGED_AT_ONCE", 16)
+    quarters = spark.range(64).selectExpr("id as bin", "25L as fill")
+    moved = best_fit.merged_bins(quarters, window=100).collect()
+    assert sorted(r.bin for r in moved) == list(range(64))
+    assert len({(r.sequence_id, r.before) for r in moved}) == 64 and {r.before for r in moved} <= {0, 25, 50, 75}
+    assert len({r.sequence_id for r in moved}) <= 16 + 4  # at most one for each group is not full
+
+
 def test_best_fit_takes_the_fullest_bin():
     bins, offsets = best_fit.best_fit(np.array([3, 7, 6, 3, 10, 1]), 10)
     assert bins.tolist() == [1, 1, 2, 2, 0, 2] and offsets.tolist() == [7, 0, 0, 6, 0, 9]

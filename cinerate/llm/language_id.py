@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from cinerate.llm.text import byte_texts, id_field, map_texts, sums_by_text
+from cinerate.llm.tokens import slices
 
 # Families of languages by their codes. A language not named here is a family of its own.
 FAMILIES = {
@@ -178,9 +179,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = predict(model, batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
-                                             [f.name for f in schema])
+            for part in slices(batch):
+                names, scores = predict(model, part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
+                                                 [f.name for f in schema])
 
     return map_texts(docs, id_col, text_col, schema, run)
 

@@ -25,7 +25,7 @@ SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x
 LATIN = r"^[!-~\x{A1}-\x{12F}\x{131}-\x{24F}]*$"
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``size`` bytes of text, so that memory doesn't grow with the texts."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     cuts = np.flatnonzero(np.diff(ends // size, prepend=0))

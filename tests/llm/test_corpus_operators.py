@@ -11,13 +11,16 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from cinerate.llm import exact_duplicates, language_id, language_model, licenses, mixing, near_duplicates, packing, quality, search, secrets
+from cinerate.llm.text import sums_by_text
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 COLUMNS = ("doc_id long, text string, lang string, source string, quality int, row long, copies long, size long, "
@@ -351,6 +354,20 @@ def test_a_repeated_labelled_row_counts_once(spark, docs, rows):
     assert sorted(once) == sorted(repeated)
 
 
+def test_sums_by_text_need_little_memory_however_much_text_there_is():
+    texts = pa.array(["abcd" * 250_000, "ab" * 500_000, "dd"])
+    weights = np.zeros((4, 256))
+    weights[:, list(b"abcd")] = [[1, 0, 0, 0], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1]]
+    tracemalloc.start()
+    try:
+        sums = sums_by_text(texts, lambda data: weights[:, data])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sums.tolist() == [[250_000] * 4, [500_000, 500_000, 0, 0], [0, 0, 0, 2]]
+    assert peak < 16_000_000
+
+
 def test_quality_separates_held_out_texts(spark):
     pick = random.Random(1)
     texts = [" ".join(pick.choice(["tree", "river", "stone", "cloud"]) + ("###" if i % 3 == 0 else "") for _ in range(40)) for i in range(300)]

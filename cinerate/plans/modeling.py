@@ -84,14 +84,23 @@ def _model_table(spark: SparkSession, root: str) -> DataFrame:
     return persist(model_rows(features_with_split(spark, root)).select(*MODEL_COLUMNS))
 
 
+def _stored_model_table(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The rows of :func:`_model_table` in a file under the job's folder, for results that are read after fitting."""
+    path = f"{work_dir(spark, job)}/model_table"
+    model_rows(features_with_split(spark, root)).select(*MODEL_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     return table.filter(F.col("split") == "train"), table.filter(F.col("split") == "test")
 
 
 def scaled_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     """The ten inputs of every complete feature row divided by their training-set standard
-    deviation (not centred; a constant input becomes 0)."""
-    f = model_rows(features_with_split(spark, root))
+    deviation (not centred; a constant input becomes 0).
+
+    The deviations must be known before any row is scaled, so the rows are stored in between."""
+    f = _stored_model_table(spark, root, "scaled_model_inputs")
     assembled = model.assemble_features(f)
     train = assembled.filter(F.col("split") == "train")
     scaled = model.scale_features(assembled, fit_on=train)

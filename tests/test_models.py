@@ -4,11 +4,12 @@ the majority baseline, tuning and cross-validation invariants, and the sketches'
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cinerate.operators import approx, evaluate, logistic, model
 from cinerate.plans import analysis, inputs, modeling
-from cinerate.schemas import LABEL, MODEL_INPUTS
+from cinerate.schemas import LABEL, MODEL_INPUTS, MOVIES, RATERS, RATINGS
 
 
 def newton_logistic(x: np.ndarray, y: np.ndarray, iters: int = 50) -> np.ndarray:
@@ -192,3 +193,21 @@ def test_feature_sets_share_their_rows(spark, small):
     assert len({r.n_test for r in rows.values()}) == 1
     plain = modeling.train_high_rating_classifier(spark, small).first()
     assert abs(rows["all"].accuracy - plain.accuracy) < 1e-9 and abs(rows["all"].auc_pr - plain.auc_pr) < 1e-6
+
+
+@pytest.fixture
+def few_ratings(spark, tmp_path):
+    """A folder of tables in which 30 users rate 12 movies."""
+    ratings = [(u, m, 1 + (u * m + u) % 5, 1_600_000_000 + 60 * u + m) for u in range(30) for m in range(12) if (u + m) % 3]
+    tables = {"ratings": (ratings, RATINGS), "movies": ([(m, f"Film {m} ({1950 + 3 * m})", "Drama|War" if m % 2 else "Comedy") for m in range(12)], MOVIES),
+              "raters": ([(u, "FM"[u % 2], (18, 25, 35)[u % 3], u % 7, "12345") for u in range(30)], RATERS)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("query", [modeling.scaled_model_inputs])
+def test_feature_rows_are_derived_once_for_fitting_and_result(spark, few_ratings, query):
+    result = query(spark, few_ratings)
+    assert result.count() > 0
+    assert not any("/ratings.parquet/" in file for file in result.inputFiles())  # the source tables are not read again

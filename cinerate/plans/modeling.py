@@ -169,9 +169,11 @@ def train_high_rating_classifier(spark: SparkSession, root: str, out: str | None
 
 
 def score_test_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Every complete test row with the fitted probability and a 0.5 prediction."""
-    train, test = _sides(spark, root)
-    fit_rows = persist(model_rows(train).select(*MODEL_COLUMNS))
+    """Every complete test row with the fitted probability and a 0.5 prediction.
+
+    The model table is derived once, for fitting and for scoring."""
+    train, test = _split(_stored_model_table(spark, root, "score_test_ratings"))
+    fit_rows = persist(train)
     try:
         fitted = model.fit_classifier(fit_rows)
     finally:

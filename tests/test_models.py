@@ -206,7 +206,7 @@ def few_ratings(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("query", [modeling.scaled_model_inputs])
+@pytest.mark.parametrize("query", [modeling.scaled_model_inputs, modeling.score_test_ratings])
 def test_feature_rows_are_derived_once_for_fitting_and_result(spark, few_ratings, query):
     result = query(spark, few_ratings)
     assert result.count() > 0

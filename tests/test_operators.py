@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinerate.functions import columns as C
 from cinerate.operators import cleaning, evaluate, explore, merge, quality
-from cinerate.operators.joins import drop_orphans, find_orphans
+from cinerate.operators.joins import drop_orphans, find_orphans, join_spread
 
 
 def test_deduplicate_prefers_latest_then_highest_nulls_lowest(spark):
@@ -240,3 +240,19 @@ def test_split_sides_are_disjoint_and_complete(spark):
         b = {(r.user_id, r.movie_id) for r in test.select("user_id", "movie_id").collect()}
         assert not a & b and len(a | b) == 2000
         assert 0.7 < len(a) / 2000 < 0.9
+
+
+def test_repeated_rows_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(2000).select(F.col("id").alias("movie_id"), F.sha2(F.col("id").cast("string"), 256).alias("title")).coalesce(1).write.parquet(f"{tmp_path}/movies")
+    movies = spark.read.parquet(f"{tmp_path}/movies")
+    facts = spark.range(1_000_000).select((F.col("id") % 2500).alias("movie_id"), "id")
+    size = sum(f.stat().st_size for f in tmp_path.glob("movies/*.parquet"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(2 * size))  # the table fits, sixteen copies don't
+    try:
+        joined = join_spread(facts, movies, "movie_id")
+        joined.explain()
+        assert "BroadcastHashJoin" not in capsys.readouterr().out
+        assert joined.count() == 800_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

@@ -6,7 +6,11 @@ import itertools
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cinerate.operators import recommend
@@ -118,3 +122,14 @@ def test_planted_taste_groups_are_found(spark):
     wanted = [{u for u, g in planted.items() if g == kind} for kind in range(3)]
     assert groups[1] == wanted[0] and set(map(frozenset, groups.values())) == set(map(frozenset, wanted)) and set(groups) == {1, 2, 3}
     assert found.fits.orderBy(F.desc("mean_silhouette")).first().n_groups == 3 and found.groups.agg(F.sum("n_users")).first()[0] == 110
+
+
+def test_groups_of_all_numbers_are_fitted_in_the_same_passes(spark, small):
+    rows = tastes.user_tastes(joined(spark, small)).withColumn("features", array_to_vector("taste")).repartition(4, "user_id").sortWithinPartitions("user_id").persist()
+    found = tastes.group_centres(rows, (2, 5), seed=7)
+    fits = tastes.silhouettes(rows, found)
+    for k in (2, 5):
+        alone = KMeans(k=k, seed=7, maxIter=100, tol=1e-9).fit(rows)
+        assert np.allclose(found[k], alone.clusterCenters(), atol=1e-9)
+        assert fits[k] == pytest.approx(ClusteringEvaluator().evaluate(alone.transform(rows)), abs=1e-9)
+    rows.unpersist()

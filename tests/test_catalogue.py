@@ -133,3 +133,17 @@ def test_groups_of_all_numbers_are_fitted_in_the_same_passes(spark, small):
         assert np.allclose(found[k], alone.clusterCenters(), atol=1e-9)
         assert fits[k] == pytest.approx(ClusteringEvaluator().evaluate(alone.transform(rows)), abs=1e-9)
     rows.unpersist()
+
+
+def test_refreshed_table_joins_each_movie_once(spark, small, tmp_path, monkeypatch, capsys):
+    write = catalogue.write
+
+    def shown(spark, out, **tables):
+        if "analysis" in tables:
+            tables["analysis"].explain()
+        return write(spark, out, **tables)
+
+    monkeypatch.setattr(catalogue, "write", shown)
+    catalogue.refresh_analysis_table(spark, small, out=str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Generate" not in plan  # copies of the movies would all be broadcast

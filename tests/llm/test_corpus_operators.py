@@ -255,6 +255,20 @@ def test_search_matches_full_scoring(docs, rows):
     assert Counter((r.query_id, r["rank"], round(r.score, 8)) for r in got) == expected
 
 
+def test_search_does_not_look_for_a_known_threshold_again(monkeypatch):
+    texts = [f"common word{i % 50} other{i % 7}" for i in range(500)]
+    hashes = np.unique(np.array([xxhash.xxh64_intdigest(w) for t in texts for w in words(t)], np.uint64).view(np.int64))
+    index = search.build_index([t.encode() for t in texts], hashes, np.ones(len(hashes)), 3)
+    terms = np.unique(index.terms_of[:3])
+    asked = np.isin(np.arange(len(hashes)), terms)
+    _, scores = search.best(index, terms, asked, 3, 0.0)
+    full_scores, calls = search.full_scores, []
+    monkeypatch.setattr(search, "full_scores", lambda *a: calls.append(a) or full_scores(*a))
+    _, again = search.best(index, terms, asked, 3, np.sort(scores)[-3])
+    assert len(calls) == 1
+    assert sorted(again)[-3:] == sorted(scores)[-3:]
+
+
 def test_licenses(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     changed = licenses.TEMPLATES["MIT"].replace("free of charge,", "at no cost").replace("merge,", "")

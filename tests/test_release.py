@@ -79,6 +79,14 @@ def test_personal_lists_match_scoring_every_pair(spark):
             assert ranked[n][1] == pytest.approx(expected, abs=1e-5) == stars[ranked[n][0]]
 
 
+def test_only_the_top_of_each_shelf_is_searched(spark):
+    ranked = spark.range(1000).select(F.col("id").alias("movie_id"), (F.col("id") % 2).cast("int").alias("shelf"),
+                                      (F.col("id") % 2 * 500 + F.floor(F.col("id") / 2) + 1).alias("place"))
+    seen = spark.createDataFrame([(1, 0), (1, 2), (1, 999), (2, 4)], "user_id long, movie_id long")
+    top = recommend.first_places(ranked, seen, k=4).collect()
+    assert sorted((r.shelf, r.depth, r.movie_id) for r in top) == [(s, d, 2 * d + s) for s in (0, 1) for d in range(7)]
+
+
 def test_measures_match_the_lists(spark, small, tmp_path):
     got = {r.method: r for r in catalogue.evaluate_recommendations(spark, small, out=str(tmp_path)).collect()}
     train, liked, counts = defaultdict(set), defaultdict(set), Counter()

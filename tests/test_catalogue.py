@@ -81,6 +81,13 @@ def test_saved_effects_give_the_recommended_ratings(spark, small, tmp_path):
     assert len(means) == 1 and 1 < means.pop() < 5
 
 
+def test_saved_effects_are_read_and_not_fitted_anew(spark, tmp_path):
+    ratings = spark.createDataFrame([(1, 2, 3), (1, 3, 5)], "user_id long, movie_id long, rating int")
+    model = catalogue.save_effects(spark, str(tmp_path), recommend.fit_stars(ratings))
+    for name, effects in (("user_effects", model.users), ("movie_effects", model.movies)):
+        assert effects.inputFiles() and all(f"{tmp_path}/{name}/" in file for file in effects.inputFiles())
+
+
 def test_merged_films_are_written_with_their_ratings(spark, odd, tmp_path):
     got = catalogue.merge_duplicate_movies(spark, odd, out=str(tmp_path))
     films = dict(map(tuple, read_current(spark, f"{tmp_path}/film_ids").collect()))
